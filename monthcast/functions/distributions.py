@@ -20,12 +20,12 @@ _erfc = np.frompyfunc(math.erfc, 1, 1)
 
 def norm_cdf(x):
     x = np.asarray(x, dtype=float)
-    return (0.5 * _erfc(-x / math.sqrt(2.0))).astype(float)
+    return np.asarray(0.5 * _erfc(-x / math.sqrt(2.0)), dtype=float)
 
 
 def norm_sf(x):
     x = np.asarray(x, dtype=float)
-    return (0.5 * _erfc(x / math.sqrt(2.0))).astype(float)
+    return np.asarray(0.5 * _erfc(x / math.sqrt(2.0)), dtype=float)
 
 
 def norm_pdf(x):
@@ -90,7 +90,7 @@ def norm_ppf_col(p: Column) -> Column:
 def chi2_sf_1(x):
     """Upper tail of the chi-square distribution with one degree of freedom."""
     x = np.asarray(x, dtype=float)
-    return (_erfc(np.sqrt(np.clip(x, 0, None) / 2.0))).astype(float)
+    return np.asarray(_erfc(np.sqrt(np.clip(x, 0, None) / 2.0)), dtype=float)
 
 
 def _betacf(a, b, x, iters=300, eps=3e-16):
