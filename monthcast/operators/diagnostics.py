@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monthcast import SERIES_KEYS
 from monthcast.functions.distributions import chi2_sf_1, f_cdf, norm_ppf_col
@@ -21,12 +22,12 @@ from monthcast.functions.distributions import chi2_sf_1, f_cdf, norm_ppf_col
 K = SERIES_KEYS
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chi2_1_sf(x: pd.Series) -> pd.Series:
     return pd.Series(chi2_sf_1(x.fillna(np.nan).to_numpy(dtype=float)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _het_p(stat: pd.Series, h: pd.Series) -> pd.Series:
     out = []
     for s, k in zip(stat, h):
@@ -116,14 +117,15 @@ def residual_density(resid: DataFrame, bins: int = 20, value: str = "resid") ->
     hi = F.col("_lo") + F.col("bin") * (F.col("_hi") - F.col("_lo")) / F.col("_nb")
     centre = (lo + hi) / 2.0
     bw = 1.06 * F.col("_sd") * F.pow(F.col("_n").cast("double"), -0.2)
-    u = (centre - F.col("r")) / bw
+    u = F.when(bw > 0, (centre - F.col("r")) / bw)
     kern = F.exp(-0.5 * u * u) / math.sqrt(2.0 * math.pi)
     agg = exploded.groupBy(*K, "bin").agg(
         F.first(lo).alias("lo"),
         F.first(hi).alias("hi"),
         F.sum(F.when(F.col("_own") == F.col("bin"), 1).otherwise(0)).cast("bigint").alias("count"),
         F.first("_n").alias("_n"),
-        (F.sum(kern) / (F.first("_n") * F.first(bw))).alias("kde"),
+        F.sum(kern).alias("_kern"),
+        F.first(bw).alias("_bw"),
     )
     c = (F.col("lo") + F.col("hi")) / 2.0
     return agg.select(
@@ -133,7 +135,7 @@ def residual_density(resid: DataFrame, bins: int = 20, value: str = "resid") ->
         "hi",
         "count",
         F.when(F.col("hi") > F.col("lo"), F.col("count") / (F.col("_n") * (F.col("hi") - F.col("lo")))).alias("density"),
-        "kde",
+        F.when(F.col("_bw") > 0, F.col("_kern") / (F.col("_n") * F.col("_bw"))).alias("kde"),
         (F.exp(-0.5 * c * c) / math.sqrt(2.0 * math.pi)).alias("normal"),
     )
 

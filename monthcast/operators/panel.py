@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from monthcast import SERIES_KEYS
 
 K = SERIES_KEYS
-MONTH = F.expr("INTERVAL 1 MONTH")
+
+
+def one_month() -> Column:
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def series_window(keys=K, time: str = "ds"):
@@ -55,7 +58,7 @@ def fill_calendar(monthly: DataFrame, keys=K, value: str = "y") -> DataFrame:
     exploded = staged.select(
         *keys,
         "_v",
-        F.posexplode(F.sequence(F.col("ds"), last_gap, MONTH)).alias("_pos", "_ds"),
+        F.posexplode(F.sequence(F.col("ds"), last_gap, one_month())).alias("_pos", "_ds"),
     )
     return exploded.select(
         *keys,
@@ -88,7 +91,7 @@ def calendar_months(bounds: DataFrame) -> DataFrame:
         F.add_months(F.date_trunc("MONTH", lo), 1).cast("timestamp")
     )
     first_d, hi_d = F.to_date(first), F.to_date(hi)
-    seq = F.when(first <= hi, F.sequence(first_d, hi_d, MONTH)).otherwise(F.array().cast("array<date>"))
+    seq = F.when(first <= hi, F.sequence(first_d, hi_d, one_month())).otherwise(F.array().cast("array<date>"))
     return bounds.select(F.posexplode(seq).alias("t", "ds")).select("ds", F.col("t").cast("int").alias("t"))
 
 

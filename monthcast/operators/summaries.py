@@ -15,7 +15,6 @@ from monthcast import SERIES_KEYS
 from monthcast.operators.panel import counting_readings, has_value, is_month_start, trim_names
 
 K = SERIES_KEYS
-_LATE_AFTER = F.expr("INTERVAL 90 DAYS")
 
 
 def _months_between(lo, hi):
@@ -66,7 +65,7 @@ def revision_audit(prices: DataFrame) -> DataFrame:
         F.count_distinct(all_cols).alias("_distinct"),
         F.sum(
             F.when(
-                F.col("time").isNotNull() & (F.col("published_at") > F.col("time") + _LATE_AFTER), 1
+                F.col("time").isNotNull() & (F.col("published_at") > F.col("time") + F.expr("INTERVAL 90 DAYS")), 1
             ).otherwise(0)
         ).alias("n_late"),
         F.sum(F.when(F.col("time").isNull() | ~has_value(F.col("value")), 1).otherwise(0)).alias("n_unusable"),

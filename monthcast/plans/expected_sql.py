@@ -430,27 +430,27 @@ SCANNED_QUOTES_SQL = "WITH " + _quotes(_RANGE) + "\nSELECT symbol, ts, adj_close
 
 def _monthly(where: str) -> str:
     return _quotes(where) + """,
-monthly AS (
+quote_monthly AS (
   SELECT symbol, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS ds,
          arg_max(adj_close, ts) AS adj_close, count(DISTINCT ts) AS n_days
   FROM daily GROUP BY ALL
 )"""
 
 
-MONTHLY_CLOSE_SQL = "WITH " + _monthly(_RANGE) + "\nSELECT symbol, ds, adj_close, n_days FROM monthly"
+MONTHLY_CLOSE_SQL = "WITH " + _monthly(_RANGE) + "\nSELECT symbol, ds, adj_close, n_days FROM quote_monthly"
 
-ALL_MONTHLY_CLOSES_SQL = "WITH " + _monthly("") + "\nSELECT symbol, ds, adj_close, n_days FROM monthly"
+ALL_MONTHLY_CLOSES_SQL = "WITH " + _monthly("") + "\nSELECT symbol, ds, adj_close, n_days FROM quote_monthly"
 
 _FILLED_QUOTES = _monthly(_RANGE) + """,
-bounds AS (SELECT symbol, min(ds) AS lo, max(ds) AS hi FROM monthly GROUP BY symbol),
-grid AS (
+quote_bounds AS (SELECT symbol, min(ds) AS lo, max(ds) AS hi FROM quote_monthly GROUP BY symbol),
+quote_grid AS (
   SELECT symbol, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS ds
-  FROM bounds
+  FROM quote_bounds
 ),
 g AS (
-  SELECT grid.symbol, grid.ds, m.adj_close AS v,
-         row_number() OVER (PARTITION BY grid.symbol ORDER BY grid.ds) - 1 AS t
-  FROM grid LEFT JOIN monthly m USING (symbol, ds)
+  SELECT quote_grid.symbol, quote_grid.ds, m.adj_close AS v,
+         row_number() OVER (PARTITION BY quote_grid.symbol ORDER BY quote_grid.ds) - 1 AS t
+  FROM quote_grid LEFT JOIN quote_monthly m USING (symbol, ds)
 ),
 k AS (
   SELECT *,
