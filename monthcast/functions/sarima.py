@@ -224,6 +224,28 @@ def _chol(G: np.ndarray):
         return out, ok
 
 
+def innovations(gamma: np.ndarray, z: np.ndarray):
+    """Durbin-Levinson recursion on autocovariances: one-step errors e and variances v.
+
+    gamma is (B, n) and z is (B, n); returns (e, v), both (B, n), with
+    v[t] the variance of z[t] given z[0..t-1] (unit innovation scale).  The
+    exact Gaussian likelihood is sum of log v + e^2 / v; this is the O(n^2)
+    equivalent of a Cholesky factorisation of the Toeplitz covariance.
+    """
+    B, n = z.shape
+    e = np.empty_like(z)
+    v = np.empty_like(z)
+    e[:, 0] = z[:, 0]
+    v[:, 0] = gamma[:, 0]
+    phi = np.zeros((B, 0))
+    for t in range(1, n):
+        a = (gamma[:, t] - np.einsum("bj,bj->b", phi, gamma[:, t - 1 : 0 : -1])) / v[:, t - 1]
+        phi = np.concatenate([phi - a[:, None] * phi[:, ::-1], a[:, None]], axis=1)
+        v[:, t] = v[:, t - 1] * (1.0 - a * a)
+        e[:, t] = z[:, t] - np.einsum("bj,bj->b", phi, z[:, t - 1 :: -1])
+    return e, v
+
+
 def difference(y: np.ndarray, d: int, D: int, s: int) -> np.ndarray:
     w = np.asarray(y, dtype=float)
     for _ in range(D):
@@ -259,24 +281,18 @@ def profile_loglik(spec: Spec, w: np.ndarray, theta: np.ndarray, X: np.ndarray |
     arma = theta[:, : theta.shape[1] - nx] if nx else theta
     a, b, mean = expand(spec, arma)
     gamma = arma_acov(a, b, n)
-    G = _toeplitz(gamma, n)
-    C, ok = _chol(G)
     z = w[None, :] - mean[:, None]
     if nx:
         z = z - theta[:, -nx:] @ X.T
-    ll = np.full(theta.shape[0], -np.inf)
-    sigma2 = np.full(theta.shape[0], np.nan)
-    if ok.any():
-        Co = C[ok]
-        u = np.linalg.solve(Co, z[ok][..., None])[..., 0]
-        quad = np.einsum("bi,bi->b", u, u)
-        logdet = 2.0 * np.log(np.abs(np.diagonal(Co, axis1=1, axis2=2))).sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        e, v = innovations(gamma, z)
+        ok = np.all(v > 0, axis=1) & np.all(np.isfinite(e), axis=1)
+        quad = np.sum(e * e / v, axis=1)
+        logdet = np.sum(np.log(np.where(v > 0, v, 1.0)), axis=1)
         s2 = quad / n
-        with np.errstate(divide="ignore", invalid="ignore"):
-            val = -0.5 * n * (LOG2PI + np.log(s2) + 1.0) - 0.5 * logdet
-        ll[ok] = np.where(np.isfinite(val), val, -np.inf)
-        sigma2[ok] = s2
-    return ll, sigma2
+        ll = -0.5 * n * (LOG2PI + np.log(s2) + 1.0) - 0.5 * logdet
+    ll = np.where(ok & np.isfinite(ll), ll, -np.inf)
+    return ll, np.where(ok, s2, np.nan)
 
 
 def obs_loglik(spec: Spec, w: np.ndarray, theta_full: np.ndarray, X: np.ndarray | None = None):
@@ -287,19 +303,13 @@ def obs_loglik(spec: Spec, w: np.ndarray, theta_full: np.ndarray, X: np.ndarray
     arma = theta[:, : theta.shape[1] - nx] if nx else theta
     n = len(w)
     a, b, mean = expand(spec, arma)
-    G = _toeplitz(arma_acov(a, b, n), n)
-    C, ok = _chol(G)
     z = w[None, :] - mean[:, None]
     if nx:
         z = z - theta[:, -nx:] @ X.T
-    out = np.full((theta.shape[0], n), np.nan)
-    if ok.any():
-        Co = C[ok]
-        u = np.linalg.solve(Co, z[ok][..., None])[..., 0]
-        diag = np.abs(np.diagonal(Co, axis1=1, axis2=2))
-        s2 = sig2[ok][:, None]
-        out[ok] = -0.5 * (LOG2PI + np.log(s2)) - np.log(diag) - 0.5 * u * u / s2
-    return out
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        e, v = innovations(arma_acov(a, b, n), z)
+        s2 = sig2[:, None] * v
+        return -0.5 * (LOG2PI + np.log(s2) + e * e / s2)
 
 
 # ---------------------------------------------------------------- optimiser
@@ -456,15 +466,12 @@ def standardized_residuals(y: np.ndarray, spec: Spec, params: np.ndarray, X: np.
     theta = params[None, :-1]
     arma = theta[:, : theta.shape[1] - nx] if nx else theta
     a, b, mean = expand(spec, arma)
-    n = len(w)
-    G = _toeplitz(arma_acov(a, b, n), n)
-    C = np.linalg.cholesky(G[0])
     z = w - mean[0]
     if nx:
         Xw = np.column_stack([difference(X[:, j], spec.d, spec.D, spec.s) for j in range(nx)])
         z = z - Xw @ theta[0, -nx:]
-    u = np.linalg.solve(C, z)
-    return u / math.sqrt(params[-1])
+    e, v = innovations(arma_acov(a, b, len(w)), z[None, :])
+    return e[0] / np.sqrt(v[0] * params[-1])
 
 
 def forecast(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
@@ -506,3 +513,160 @@ def forecast(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
     V = M @ Vf @ M.T
     se = np.sqrt(np.clip(np.diag(V), 0.0, None))
     return yf, se
+
+
+# ------------------------------------------------------- many models at once
+
+
+def _group_loglik(w: np.ndarray, groups) -> list:
+    """Concentrated log-likelihoods of several specifications in one batched pass.
+
+    ``groups`` is a list of (spec, constrained rows without sigma2).  AR and MA
+    polynomials are zero-padded to a common order (which leaves each process
+    unchanged) so all rows share one autocovariance and one innovations pass.
+    """
+    parts = [expand(spec, th) for spec, th in groups]
+    sizes = [th.shape[0] for _, th in groups]
+    total = sum(sizes)
+    pmax = max([a.shape[1] for a, _, _ in parts] + [0])
+    qmax = max([b.shape[1] for _, b, _ in parts] + [0])
+    A = np.zeros((total, pmax))
+    Bm = np.zeros((total, qmax))
+    M = np.zeros(total)
+    i = 0
+    for (a, b, mean), size in zip(parts, sizes):
+        A[i : i + size, : a.shape[1]] = a
+        Bm[i : i + size, : b.shape[1]] = b
+        M[i : i + size] = mean
+        i += size
+    n = len(w)
+    gamma = arma_acov(A, Bm, n)
+    z = w[None, :] - M[:, None]
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        e, v = innovations(gamma, z)
+        ok = np.all(v > 0, axis=1) & np.all(np.isfinite(e), axis=1)
+        quad = np.sum(e * e / v, axis=1)
+        logdet = np.sum(np.log(np.where(v > 0, v, 1.0)), axis=1)
+        s2 = quad / n
+        ll = -0.5 * n * (LOG2PI + np.log(s2) + 1.0) - 0.5 * logdet
+    ll = np.where(ok & np.isfinite(ll), ll, -np.inf)
+    s2 = np.where(ok, s2, np.nan)
+    out, i = [], 0
+    for size in sizes:
+        out.append((ll[i : i + size], s2[i : i + size]))
+        i += size
+    return out
+
+
+def fit_many(y: np.ndarray, specs: list, maxiter: int = 50, h: float = 1e-5) -> list:
+    """Fit several specifications to one series, optimising them in lock-step.
+
+    Each specification runs its own BFGS (the same rules as :func:`fit`); every
+    iteration evaluates the line-search points and gradient stencils of all
+    still-active specifications in one batched likelihood pass, so the cost
+    per iteration barely grows with the number of candidates.  Returns one
+    :class:`Fit` per specification, in order.
+    """
+    y = np.asarray(y, dtype=float)
+    results: list = [None] * len(specs)
+    by_diff: dict = {}
+    for idx, spec in enumerate(specs):
+        by_diff.setdefault((spec.d, spec.D, spec.s), []).append(idx)
+    steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-4])
+    for (d, D, s), members in by_diff.items():
+        w = difference(y, d, D, s)
+        nobs = len(w)
+        if not np.all(np.isfinite(w)):
+            for idx in members:
+                results[idx] = Fit(specs[idx], None, None, nobs, "failed")
+            continue
+        scale = float(np.std(w)) or 1.0
+        ws = w / scale
+        live = []
+        for idx in members:
+            spec = specs[idx]
+            if nobs <= spec.k_params:
+                results[idx] = Fit(spec, None, None, max(nobs, 0), "too_short")
+                continue
+            x0 = np.zeros(spec.k_params - 1)
+            if spec.trend:
+                x0[0] = float(np.mean(ws))
+            live.append({"idx": idx, "spec": spec, "x": x0, "k": len(x0), "H": np.eye(len(x0)), "conv": False})
+
+        def evaluate(requests):
+            groups = [(st["spec"], constrain(st["spec"], pts)) for st, pts in requests]
+            return [ll for ll, _ in _group_loglik(ws, groups)]
+
+        def stencil(x):
+            k = len(x)
+            eye = np.eye(k)
+            return np.concatenate([x[None, :], x[None, :] + h * eye, x[None, :] - h * eye])
+
+        if live:
+            vals = evaluate([(st, stencil(st["x"])) for st in live])
+            for st, v in zip(live, vals):
+                f = -v / nobs
+                st["f"] = f[0]
+                st["g"] = (f[1 : st["k"] + 1] - f[st["k"] + 1 :]) / (2 * h)
+        active = [st for st in live if st["k"] > 0 and np.isfinite(st["f"])]
+        for _ in range(maxiter):
+            if not active:
+                break
+            trials = []
+            for st in active:
+                g = st["g"]
+                direction = -st["H"] @ g
+                slope = g @ direction
+                if slope >= 0:
+                    st["H"] = np.eye(st["k"])
+                    direction, slope = -g, -(g @ g)
+                st["dir"], st["slope"] = direction, slope
+                trials.append((st, st["x"][None, :] + steps[:, None] * direction[None, :]))
+            vals = evaluate(trials)
+            moved = []
+            for (st, pts), v in zip(trials, vals):
+                f = -v / nobs
+                armijo = f <= st["f"] + 1e-4 * steps * st["slope"]
+                if not np.all(np.isfinite(st["g"])) or not armijo.any():
+                    continue
+                j = int(np.argmax(armijo))
+                st["xn"] = pts[j]
+                moved.append(st)
+            if not moved:
+                break
+            vals = evaluate([(st, stencil(st["xn"])) for st in moved])
+            still = []
+            for st, v in zip(moved, vals):
+                f = -v / nobs
+                k = st["k"]
+                fn, gn = f[0], (f[1 : k + 1] - f[k + 1 :]) / (2 * h)
+                s_vec, y_vec = st["xn"] - st["x"], gn - st["g"]
+                sy = s_vec @ y_vec
+                if sy > 1e-12:
+                    rho = 1.0 / sy
+                    V = np.eye(k) - rho * np.outer(s_vec, y_vec)
+                    st["H"] = V @ st["H"] @ V.T + rho * np.outer(s_vec, s_vec)
+                done = abs(st["f"] - fn) <= 1e-10 * (1.0 + abs(st["f"])) and np.max(np.abs(gn)) < 1e-4
+                st["x"], st["f"], st["g"] = st["xn"], fn, gn
+                if done or np.max(np.abs(gn)) < 1e-7:
+                    st["conv"] = True
+                else:
+                    still.append(st)
+            active = still
+        for st in live:
+            spec = st["spec"]
+            if not np.isfinite(st["f"]):
+                results[st["idx"]] = Fit(spec, None, None, nobs, "failed")
+                continue
+            theta = constrain(spec, st["x"][None, :])
+            (ll, s2), = _group_loglik(ws, [(spec, theta)])
+            th = theta[0].copy()
+            if spec.trend:
+                th[0] *= scale
+            loglik = float(ll[0]) - nobs * math.log(scale)
+            params = np.concatenate([th, [float(s2[0]) * scale * scale]])
+            if not np.all(np.isfinite(params)) or not math.isfinite(loglik):
+                results[st["idx"]] = Fit(spec, None, None, nobs, "failed")
+            else:
+                results[st["idx"]] = Fit(spec, params, loglik, nobs, "ok", st["conv"])
+    return results

@@ -271,18 +271,37 @@ def _fold_origins(n: int, n0: int, steps: int):
 
 
 def _backtest_series(y: np.ndarray, spec: S.Spec, n0: int, steps: int, fixed: bool, maxiter: int):
-    """Yield (fold, test positions, predictions or None) for one series."""
+    """Yield (fold, test positions, predictions or None) for one series and one model."""
+    for fold, idx, preds in _backtest_many(y, [spec], n0, steps, fixed, maxiter):
+        yield fold, idx, preds[0]
+
+
+def _backtest_many(y: np.ndarray, specs: list, n0: int, steps: int, fixed: bool, maxiter: int):
+    """Yield (fold, test positions, [predictions or None per model]) for one series.
+
+    All models of a fold are fitted together on the fold's training rows.
+    """
     for i, o in enumerate(_fold_origins(len(y), n0, steps)):
         start = o - n0 if fixed else 0
         end = min(o + steps, len(y))
-        f = safe_fit(y[start:o], spec, maxiter)
-        pred = None
-        if f.status == "ok":
-            try:
-                pred, _ = S.forecast(y[start:o], spec, f.params, end - o)
-            except np.linalg.LinAlgError:
-                pred = None
-        yield i, range(o, end), pred
+        train = y[start:o]
+        if not np.all(np.isfinite(train)):
+            yield i, range(o, end), [None] * len(specs)
+            continue
+        try:
+            fits = S.fit_many(train, specs, maxiter=maxiter)
+        except Exception:
+            fits = [S.Fit(sp, None, None, len(train), "failed") for sp in specs]
+        preds = []
+        for f in fits:
+            pred = None
+            if f.status == "ok":
+                try:
+                    pred, _ = S.forecast(train, f.spec, f.params, end - o)
+                except np.linalg.LinAlgError:
+                    pred = None
+            preds.append(pred)
+        yield i, range(o, end), preds
 
 
 def backtest(logs: DataFrame, spec_row: dict, n0=None, steps: int = 12, fixed_train: bool = True,
@@ -352,14 +371,18 @@ def grid_search(logs: DataFrame, rows: list[dict], n0_from_end: int = 12, steps:
         scores: dict[int, tuple] = {}
         if start is None or start < 1 or len(y) <= start:
             return pd.DataFrame(columns=[*K, "spec_id", "mae", "n_scored"])
-        for sid in sorted(set(same.values())):
-            errs, failed = [], False
-            for _, idx, pred in _backtest_series(y, specs[sid], start, steps, False, maxiter):
+        distinct = sorted(set(same.values()))
+        errs = {sid: [] for sid in distinct}
+        failed = {sid: False for sid in distinct}
+        for _, idx, preds in _backtest_many(y, [specs[sid] for sid in distinct], start, steps, False, maxiter):
+            for sid, pred in zip(distinct, preds):
                 if pred is None or not np.all(np.isfinite(pred)):
-                    failed = True
+                    failed[sid] = True
                     continue
-                errs.extend(np.abs(y[list(idx)] - pred))
-            scores[sid] = (None if failed or not errs else float(np.mean(errs)), len(errs))
+                errs[sid].extend(np.abs(y[list(idx)] - pred))
+        for sid in distinct:
+            e = errs[sid]
+            scores[sid] = (None if failed[sid] or not e else float(np.mean(e)), len(e))
         return pd.DataFrame([{**head, "spec_id": sid, "mae": scores[same[sid]][0], "n_scored": scores[same[sid]][1]}
                              for sid in sorted(same)])
 
@@ -426,8 +449,8 @@ def compare_models(logs: DataFrame, labelled: list[tuple[str, dict]], steps: int
         start = len(y) - holdout
         if start < 1:
             return pd.DataFrame(columns=[*K, "model", "spec_id", "fold", "ds", "y", "yhat"])
-        for label, spec, sid in specs:
-            for fold, idx, pred in _backtest_series(y, spec, start, steps, True, maxiter):
+        for fold, idx, preds in _backtest_many(y, [sp for _, sp, _ in specs], start, steps, True, maxiter):
+            for (label, _, sid), pred in zip(specs, preds):
                 for j, t in enumerate(idx):
                     rows.append({**head, "model": label, "spec_id": sid, "fold": fold, "ds": ds[t],
                                  "y": float(y[t]), "yhat": float(pred[j]) if pred is not None else None})
