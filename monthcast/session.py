@@ -63,23 +63,32 @@ def ship_package(spark: SparkSession) -> None:
     Jobs with grouped pandas steps call this once per session.  When the
     package is already installed on the executors (the usual cluster setup),
     set ``spark.monthcast.packageShipped=true`` and nothing is shipped;
-    otherwise the package is zipped once on the driver and distributed with
-    ``addPyFile``.
+    otherwise the package is zipped in memory, written to the shared
+    checkpoint folder through the Hadoop file system and added with
+    ``addPyFile``, which distributes it to every executor.
     """
     if spark.conf.get(_SHIPPED_KEY, "false") == "true":
         return
-    import tempfile
+    import io
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    out = tempfile.mkdtemp(prefix="monthcast-pkg-")
-    path = os.path.join(out, "monthcast.zip")
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, parent))
-    spark.sparkContext.addPyFile(path)
+    path = shared_dir(spark, "package") + "/monthcast.zip"
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(path)
     spark.conf.set(_SHIPPED_KEY, "true")
