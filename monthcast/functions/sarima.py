@@ -518,37 +518,45 @@ def forecast(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
 # ------------------------------------------------------- many models at once
 
 
-def _group_loglik(w: np.ndarray, groups) -> list:
-    """Concentrated log-likelihoods of several specifications in one batched pass.
-
-    ``groups`` is a list of (spec, constrained rows without sigma2).  AR and MA
-    polynomials are zero-padded to a common order (which leaves each process
-    unchanged) so all rows share one autocovariance and one innovations pass.
+def _group_loglik(groups) -> list:
+    """Concentrated log-likelihoods of several (series, specification) groups in one pass.
+
+    ``groups`` is a list of (spec, constrained rows without sigma2, w).  AR and
+    MA polynomials are zero-padded to a common order (which leaves each
+    process unchanged) and series are zero-padded after their end (which
+    cannot change earlier one-step errors), so all rows share one
+    autocovariance and one innovations pass; each row is scored on its own
+    length only.
     """
-    parts = [expand(spec, th) for spec, th in groups]
-    sizes = [th.shape[0] for _, th in groups]
+    parts = [expand(spec, th) for spec, th, _ in groups]
+    sizes = [th.shape[0] for _, th, _ in groups]
     total = sum(sizes)
     pmax = max([a.shape[1] for a, _, _ in parts] + [0])
     qmax = max([b.shape[1] for _, b, _ in parts] + [0])
+    nmax = max(len(w) for _, _, w in groups)
     A = np.zeros((total, pmax))
     Bm = np.zeros((total, qmax))
-    M = np.zeros(total)
+    Z = np.zeros((total, nmax))
+    mask = np.zeros((total, nmax), dtype=bool)
+    lengths = np.zeros(total)
     i = 0
-    for (a, b, mean), size in zip(parts, sizes):
+    for (a, b, mean), size, (_, _, w) in zip(parts, sizes, groups):
         A[i : i + size, : a.shape[1]] = a
         Bm[i : i + size, : b.shape[1]] = b
-        M[i : i + size] = mean
+        Z[i : i + size, : len(w)] = w[None, :] - mean[:, None]
+        mask[i : i + size, : len(w)] = True
+        lengths[i : i + size] = len(w)
         i += size
-    n = len(w)
-    gamma = arma_acov(A, Bm, n)
-    z = w[None, :] - M[:, None]
+    gamma = arma_acov(A, Bm, nmax)
     with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        e, v = innovations(gamma, z)
-        ok = np.all(v > 0, axis=1) & np.all(np.isfinite(e), axis=1)
-        quad = np.sum(e * e / v, axis=1)
-        logdet = np.sum(np.log(np.where(v > 0, v, 1.0)), axis=1)
-        s2 = quad / n
-        ll = -0.5 * n * (LOG2PI + np.log(s2) + 1.0) - 0.5 * logdet
+        e, v = innovations(gamma, Z)
+        good = np.where(mask, (v > 0) & np.isfinite(e), True)
+        ok = np.all(good, axis=1)
+        vv = np.where(mask & (v > 0), v, 1.0)
+        quad = np.sum(np.where(mask, e * e / vv, 0.0), axis=1)
+        logdet = np.sum(np.log(vv), axis=1)
+        s2 = quad / lengths
+        ll = -0.5 * lengths * (LOG2PI + np.log(s2) + 1.0) - 0.5 * logdet
     ll = np.where(ok & np.isfinite(ll), ll, -np.inf)
     s2 = np.where(ok, s2, np.nan)
     out, i = [], 0
@@ -559,114 +567,109 @@ def _group_loglik(w: np.ndarray, groups) -> list:
 
 
 def fit_many(y: np.ndarray, specs: list, maxiter: int = 50, h: float = 1e-5) -> list:
-    """Fit several specifications to one series, optimising them in lock-step.
+    """Fit several specifications to one series together; see :func:`fit_problems`."""
+    return fit_problems([(y, spec) for spec in specs], maxiter=maxiter, h=h)
+
 
-    Each specification runs its own BFGS (the same rules as :func:`fit`); every
+def fit_problems(problems: list, maxiter: int = 50, h: float = 1e-5) -> list:
+    """Fit many (series, specification) problems, optimising them in lock-step.
+
+    Each problem runs its own BFGS (the same rules as :func:`fit`); every
     iteration evaluates the line-search points and gradient stencils of all
-    still-active specifications in one batched likelihood pass, so the cost
-    per iteration barely grows with the number of candidates.  Returns one
-    :class:`Fit` per specification, in order.
+    still-active problems in one batched likelihood pass, so the interpreter
+    cost per iteration is shared by all of them.  Returns one :class:`Fit`
+    per problem, in order.
     """
-    y = np.asarray(y, dtype=float)
-    results: list = [None] * len(specs)
-    by_diff: dict = {}
-    for idx, spec in enumerate(specs):
-        by_diff.setdefault((spec.d, spec.D, spec.s), []).append(idx)
+    results: list = [None] * len(problems)
     steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-4])
-    for (d, D, s), members in by_diff.items():
-        w = difference(y, d, D, s)
+    live = []
+    for idx, (y, spec) in enumerate(problems):
+        y = np.asarray(y, dtype=float)
+        w = difference(y, spec.d, spec.D, spec.s)
         nobs = len(w)
+        if nobs <= spec.k_params:
+            results[idx] = Fit(spec, None, None, max(nobs, 0), "too_short")
+            continue
         if not np.all(np.isfinite(w)):
-            for idx in members:
-                results[idx] = Fit(specs[idx], None, None, nobs, "failed")
+            results[idx] = Fit(spec, None, None, nobs, "failed")
             continue
         scale = float(np.std(w)) or 1.0
         ws = w / scale
-        live = []
-        for idx in members:
-            spec = specs[idx]
-            if nobs <= spec.k_params:
-                results[idx] = Fit(spec, None, None, max(nobs, 0), "too_short")
-                continue
-            x0 = np.zeros(spec.k_params - 1)
-            if spec.trend:
-                x0[0] = float(np.mean(ws))
-            live.append({"idx": idx, "spec": spec, "x": x0, "k": len(x0), "H": np.eye(len(x0)), "conv": False})
-
-        def evaluate(requests):
-            groups = [(st["spec"], constrain(st["spec"], pts)) for st, pts in requests]
-            return [ll for ll, _ in _group_loglik(ws, groups)]
-
-        def stencil(x):
-            k = len(x)
-            eye = np.eye(k)
-            return np.concatenate([x[None, :], x[None, :] + h * eye, x[None, :] - h * eye])
-
-        if live:
-            vals = evaluate([(st, stencil(st["x"])) for st in live])
-            for st, v in zip(live, vals):
-                f = -v / nobs
-                st["f"] = f[0]
-                st["g"] = (f[1 : st["k"] + 1] - f[st["k"] + 1 :]) / (2 * h)
-        active = [st for st in live if st["k"] > 0 and np.isfinite(st["f"])]
-        for _ in range(maxiter):
-            if not active:
-                break
-            trials = []
-            for st in active:
-                g = st["g"]
-                direction = -st["H"] @ g
-                slope = g @ direction
-                if slope >= 0:
-                    st["H"] = np.eye(st["k"])
-                    direction, slope = -g, -(g @ g)
-                st["dir"], st["slope"] = direction, slope
-                trials.append((st, st["x"][None, :] + steps[:, None] * direction[None, :]))
-            vals = evaluate(trials)
-            moved = []
-            for (st, pts), v in zip(trials, vals):
-                f = -v / nobs
-                armijo = f <= st["f"] + 1e-4 * steps * st["slope"]
-                if not np.all(np.isfinite(st["g"])) or not armijo.any():
-                    continue
-                j = int(np.argmax(armijo))
-                st["xn"] = pts[j]
-                moved.append(st)
-            if not moved:
-                break
-            vals = evaluate([(st, stencil(st["xn"])) for st in moved])
-            still = []
-            for st, v in zip(moved, vals):
-                f = -v / nobs
-                k = st["k"]
-                fn, gn = f[0], (f[1 : k + 1] - f[k + 1 :]) / (2 * h)
-                s_vec, y_vec = st["xn"] - st["x"], gn - st["g"]
-                sy = s_vec @ y_vec
-                if sy > 1e-12:
-                    rho = 1.0 / sy
-                    V = np.eye(k) - rho * np.outer(s_vec, y_vec)
-                    st["H"] = V @ st["H"] @ V.T + rho * np.outer(s_vec, s_vec)
-                done = abs(st["f"] - fn) <= 1e-10 * (1.0 + abs(st["f"])) and np.max(np.abs(gn)) < 1e-4
-                st["x"], st["f"], st["g"] = st["xn"], fn, gn
-                if done or np.max(np.abs(gn)) < 1e-7:
-                    st["conv"] = True
-                else:
-                    still.append(st)
-            active = still
-        for st in live:
-            spec = st["spec"]
-            if not np.isfinite(st["f"]):
-                results[st["idx"]] = Fit(spec, None, None, nobs, "failed")
+        x0 = np.zeros(spec.k_params - 1)
+        if spec.trend:
+            x0[0] = float(np.mean(ws))
+        live.append({"idx": idx, "spec": spec, "w": ws, "scale": scale, "nobs": nobs, "x": x0, "k": len(x0),
+                     "H": np.eye(len(x0)), "conv": False})
+
+    def evaluate(requests):
+        groups = [(st["spec"], constrain(st["spec"], pts), st["w"]) for st, pts in requests]
+        return [ll for ll, _ in _group_loglik(groups)] if groups else []
+
+    def stencil(x):
+        k = len(x)
+        eye = np.eye(k)
+        return np.concatenate([x[None, :], x[None, :] + h * eye, x[None, :] - h * eye])
+
+    for st, v in zip(live, evaluate([(st, stencil(st["x"])) for st in live])):
+        f = -v / st["nobs"]
+        st["f"] = f[0]
+        st["g"] = (f[1 : st["k"] + 1] - f[st["k"] + 1 :]) / (2 * h)
+    active = [st for st in live if st["k"] > 0 and np.isfinite(st["f"])]
+    for _ in range(maxiter):
+        if not active:
+            break
+        trials = []
+        for st in active:
+            g = st["g"]
+            direction = -st["H"] @ g
+            slope = g @ direction
+            if slope >= 0:
+                st["H"] = np.eye(st["k"])
+                direction, slope = -g, -(g @ g)
+            st["slope"] = slope
+            trials.append((st, st["x"][None, :] + steps[:, None] * direction[None, :]))
+        moved = []
+        for (st, pts), v in zip(trials, evaluate(trials)):
+            f = -v / st["nobs"]
+            armijo = f <= st["f"] + 1e-4 * steps * st["slope"]
+            if not np.all(np.isfinite(st["g"])) or not armijo.any():
                 continue
-            theta = constrain(spec, st["x"][None, :])
-            (ll, s2), = _group_loglik(ws, [(spec, theta)])
-            th = theta[0].copy()
-            if spec.trend:
-                th[0] *= scale
-            loglik = float(ll[0]) - nobs * math.log(scale)
-            params = np.concatenate([th, [float(s2[0]) * scale * scale]])
-            if not np.all(np.isfinite(params)) or not math.isfinite(loglik):
-                results[st["idx"]] = Fit(spec, None, None, nobs, "failed")
+            st["xn"] = pts[int(np.argmax(armijo))]
+            moved.append(st)
+        if not moved:
+            break
+        still = []
+        for st, v in zip(moved, evaluate([(st, stencil(st["xn"])) for st in moved])):
+            f = -v / st["nobs"]
+            k = st["k"]
+            fn, gn = f[0], (f[1 : k + 1] - f[k + 1 :]) / (2 * h)
+            s_vec, y_vec = st["xn"] - st["x"], gn - st["g"]
+            sy = s_vec @ y_vec
+            if sy > 1e-12:
+                rho = 1.0 / sy
+                V = np.eye(k) - rho * np.outer(s_vec, y_vec)
+                st["H"] = V @ st["H"] @ V.T + rho * np.outer(s_vec, s_vec)
+            done = abs(st["f"] - fn) <= 1e-10 * (1.0 + abs(st["f"])) and np.max(np.abs(gn)) < 1e-4
+            st["x"], st["f"], st["g"] = st["xn"], fn, gn
+            if done or np.max(np.abs(gn)) < 1e-7:
+                st["conv"] = True
             else:
-                results[st["idx"]] = Fit(spec, params, loglik, nobs, "ok", st["conv"])
+                still.append(st)
+        active = still
+    finals = [st for st in live if np.isfinite(st["f"])]
+    scored = _group_loglik([(st["spec"], constrain(st["spec"], st["x"][None, :]), st["w"]) for st in finals]) if finals else []
+    for st in live:
+        if not np.isfinite(st["f"]):
+            results[st["idx"]] = Fit(st["spec"], None, None, st["nobs"], "failed")
+    for st, (ll, s2) in zip(finals, scored):
+        spec, scale, nobs = st["spec"], st["scale"], st["nobs"]
+        th = constrain(spec, st["x"][None, :])[0].copy()
+        if spec.trend:
+            th[0] *= scale
+        loglik = float(ll[0]) - nobs * math.log(scale)
+        params = np.concatenate([th, [float(s2[0]) * scale * scale]])
+        if not np.all(np.isfinite(params)) or not math.isfinite(loglik):
+            results[st["idx"]] = Fit(spec, None, None, nobs, "failed")
+        else:
+            results[st["idx"]] = Fit(spec, params, loglik, nobs, "ok", st["conv"])
     return results

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from monthcast import SERIES_KEYS
 from monthcast.functions import sarima as S
 from monthcast.functions.distributions import Z95, norm_sf
+from monthcast.operators.batching import series_batches, split_series
 
 K = SERIES_KEYS
 KEY_SCHEMA = "country string, market string, product string, unit string"
@@ -100,17 +101,45 @@ def safe_fit(y: np.ndarray, spec: S.Spec, maxiter: int) -> S.Fit:
         return S.Fit(spec, None, None, len(y), "failed")
 
 
+def fit_all(problems: list, maxiter: int, chunk: int = 512) -> list:
+    """Fit (series, spec) problems in lock-step chunks; a failing chunk falls back to one-by-one fits."""
+    out = []
+    for i in range(0, len(problems), chunk):
+        part = problems[i : i + chunk]
+        try:
+            out.extend(S.fit_problems(part, maxiter=maxiter))
+        except Exception:
+            out.extend(safe_fit(y, spec, maxiter) for y, spec in part)
+    return out
+
+
+def safe_forecast(y: np.ndarray, f: S.Fit, h: int):
+    if f.status != "ok" or h <= 0:
+        return None, None
+    try:
+        mean, se = S.forecast(y, f.spec, f.params, h)
+    except (np.linalg.LinAlgError, ValueError):
+        return None, None
+    if not np.all(np.isfinite(mean)):
+        return None, None
+    return mean, se
+
+
+MODEL_COLUMNS = [c.strip().split(" ")[0] for c in MODEL_SCHEMA.split(",")]
+
+
 def sarima_fit(logs: DataFrame, spec_row: dict, maxiter: int = 50) -> DataFrame:
     """One model row per series: parameters, fit statistics and status."""
     spark = logs.sparkSession
     spec = to_spec(spec_row)
     spec_id = spec_row["spec_id"]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y = _series(pdf)
-        return pd.DataFrame([_model_row(_head(pdf), spec_id, safe_fit(y, spec, maxiter))])
+    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        series = list(split_series(pdf, K))
+        fits = fit_all([(rows["y"].to_numpy(dtype=float), spec) for _, rows in series], maxiter)
+        return pd.DataFrame([_model_row(head, spec_id, f) for (head, _), f in zip(series, fits)], columns=MODEL_COLUMNS)
 
-    return _prepared(logs, spark).groupBy(*K).applyInPandas(run, MODEL_SCHEMA)
+    return series_batches(logs.select(*K, "ds", "y"), K, MODEL_SCHEMA, per_batch, fit_partitions(spark))
 
 
 def _with_models(logs: DataFrame, models: DataFrame, run, schema: str) -> DataFrame:
@@ -226,32 +255,32 @@ def holdout_projection(logs: DataFrame, spec_row: dict, train_fraction: float =
     """
     spark = logs.sparkSession
     spec = to_spec(spec_row)
+    cols = [c.strip().split(" ")[0] for c in PROJECTION_SCHEMA.split(",")]
+
+    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows, todo = [], []
+        for head, part in split_series(pdf, K):
+            y = part["y"].to_numpy(dtype=float)
+            n = len(y)
+            k = int(math.floor(n * float(train_fraction)))
+            model = {**{c: None for c in cols}, **head, "kind": "model", "n": n, "n_train": k}
+            if n < min_months:
+                rows.append({**model, "status": "too_short"})
+            else:
+                todo.append((model, y, k, part["ds"].to_numpy()))
+        fits = fit_all([(y[:k], spec) for _, y, k, _ in todo], maxiter)
+        for (model, y, k, ds), f in zip(todo, fits):
+            mean, se = safe_forecast(y[:k], f, len(y) - k)
+            if mean is None:
+                rows.append({**model, "status": f.status if f.status != "ok" else "failed"})
+                continue
+            rows.append({**model, "params": [float(v) for v in f.params], "loglik": f.loglik, "status": "ok"})
+            for i in range(len(y) - k):
+                rows.append({**model, "kind": "forecast", "ds": ds[k + i], "step": i + 1, "actual": float(y[k + i]),
+                             "yhat": float(mean[i]), "se": float(se[i]), "status": "ok"})
+        return pd.DataFrame(rows, columns=cols)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y = _series(pdf)
-        head = _head(pdf)
-        n = len(y)
-        k = int(math.floor(n * float(train_fraction)))
-        model = {**head, "kind": "model", "ds": None, "step": None, "actual": None, "yhat": None, "se": None,
-                 "n": n, "n_train": k, "params": None, "loglik": None}
-        if n < min_months:
-            return pd.DataFrame([{**model, "status": "too_short"}])
-        f = safe_fit(y[:k], spec, maxiter)
-        if f.status != "ok":
-            return pd.DataFrame([{**model, "status": f.status}])
-        try:
-            yf, se = S.forecast(y[:k], spec, f.params, n - k)
-        except np.linalg.LinAlgError:
-            return pd.DataFrame([{**model, "status": "failed"}])
-        rows = [{**model, "params": [float(v) for v in f.params], "loglik": f.loglik, "status": "ok"}]
-        ds = pdf["ds"].to_numpy()
-        for i in range(n - k):
-            rows.append({**head, "kind": "forecast", "ds": ds[k + i], "step": i + 1, "actual": float(y[k + i]),
-                         "yhat": float(yf[i]), "se": float(se[i]), "n": n, "n_train": k, "params": None,
-                         "loglik": None, "status": "ok"})
-        return pd.DataFrame(rows)
-
-    return _prepared(logs, spark).groupBy(*K).applyInPandas(run, PROJECTION_SCHEMA)
+    return series_batches(logs.select(*K, "ds", "y"), K, PROJECTION_SCHEMA, per_batch, fit_partitions(spark))
 
 
 def projection_forecasts(projection: DataFrame) -> DataFrame:
@@ -270,38 +299,37 @@ def _fold_origins(n: int, n0: int, steps: int):
     return list(range(n0, n, steps)) if n > n0 else []
 
 
-def _backtest_series(y: np.ndarray, spec: S.Spec, n0: int, steps: int, fixed: bool, maxiter: int):
-    """Yield (fold, test positions, predictions or None) for one series and one model."""
-    for fold, idx, preds in _backtest_many(y, [spec], n0, steps, fixed, maxiter):
-        yield fold, idx, preds[0]
+def _fold_problems(y: np.ndarray, specs: list, n0: int, steps: int, fixed: bool):
+    """(fold, train slice, test positions, spec index) for every fold and model of one series."""
+    out = []
+    for i, o in enumerate(_fold_origins(len(y), n0, steps)):
+        start = o - n0 if fixed else 0
+        for j in range(len(specs)):
+            out.append((i, y[start:o], range(o, min(o + steps, len(y))), j))
+    return out
 
 
-def _backtest_many(y: np.ndarray, specs: list, n0: int, steps: int, fixed: bool, maxiter: int):
-    """Yield (fold, test positions, [predictions or None per model]) for one series.
+def backtest_batch(series: list, specs: list, n0_of, steps: int, fixed: bool, maxiter: int):
+    """Fit every fold of every series and model of a batch together.
 
-    All models of a fold are fitted together on the fold's training rows.
+    ``series`` holds (head, y, ds); ``n0_of(n)`` gives the initial size.
+    Yields (head, y, ds, fold, test positions, spec index, predictions or None).
     """
-    for i, o in enumerate(_fold_origins(len(y), n0, steps)):
-        start = o - n0 if fixed else 0
-        end = min(o + steps, len(y))
-        train = y[start:o]
-        if not np.all(np.isfinite(train)):
-            yield i, range(o, end), [None] * len(specs)
+    jobs = []
+    for head, y, ds in series:
+        n0 = n0_of(len(y))
+        if n0 is None or n0 < 1:
             continue
-        try:
-            fits = S.fit_many(train, specs, maxiter=maxiter)
-        except Exception:
-            fits = [S.Fit(sp, None, None, len(train), "failed") for sp in specs]
-        preds = []
-        for f in fits:
-            pred = None
-            if f.status == "ok":
-                try:
-                    pred, _ = S.forecast(train, f.spec, f.params, end - o)
-                except np.linalg.LinAlgError:
-                    pred = None
-            preds.append(pred)
-        yield i, range(o, end), preds
+        for fold, train, idx, j in _fold_problems(y, specs, n0, steps, fixed):
+            jobs.append((head, y, ds, fold, train, idx, j))
+    fits = fit_all([(train, specs[j]) for _, _, _, _, train, _, j in jobs], maxiter)
+    for (head, y, ds, fold, train, idx, j), f in zip(jobs, fits):
+        pred, _ = safe_forecast(train, f, len(idx))
+        yield head, y, ds, fold, idx, j, pred
+
+
+def _batch_series(pdf: pd.DataFrame):
+    return [(head, rows["y"].to_numpy(dtype=float), rows["ds"].to_numpy()) for head, rows in split_series(pdf, K)]
 
 
 def backtest(logs: DataFrame, spec_row: dict, n0=None, steps: int = 12, fixed_train: bool = True,
@@ -314,22 +342,19 @@ def backtest(logs: DataFrame, spec_row: dict, n0=None, steps: int = 12, fixed_tr
     spark = logs.sparkSession
     spec = to_spec(spec_row)
     schema = f"{KEY_SCHEMA}, fold int, ds date, y double, yhat double"
+    cols = [*K, "fold", "ds", "y", "yhat"]
+    n0_of = (lambda n: n0) if n0_from_end is None else (lambda n: n - n0_from_end)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y = _series(pdf)
-        head = _head(pdf)
-        start = n0 if n0_from_end is None else len(y) - n0_from_end
-        ds = pdf["ds"].to_numpy()
+    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        if start is None or start < 1:
-            return pd.DataFrame(columns=[*K, "fold", "ds", "y", "yhat"])
-        for fold, idx, pred in _backtest_series(y, spec, start, steps, fixed_train, maxiter):
+        for head, y, ds, fold, idx, _, pred in backtest_batch(_batch_series(pdf), [spec], n0_of, steps,
+                                                               fixed_train, maxiter):
             for j, t in enumerate(idx):
                 rows.append({**head, "fold": fold, "ds": ds[t], "y": float(y[t]),
-                             "yhat": float(pred[j]) if pred is not None and np.isfinite(pred[j]) else None})
-        return pd.DataFrame(rows, columns=[*K, "fold", "ds", "y", "yhat"])
+                             "yhat": None if pred is None else float(pred[j])})
+        return pd.DataFrame(rows, columns=cols)
 
-    return _prepared(logs, spark).groupBy(*K).applyInPandas(run, schema)
+    return series_batches(logs.select(*K, "ds", "y"), K, schema, per_batch, fit_partitions(spark))
 
 
 def mae(backtested: DataFrame, steps: int) -> DataFrame:
@@ -361,32 +386,38 @@ def grid_search(logs: DataFrame, rows: list[dict], n0_from_end: int = 12, steps:
     """
     spark = logs.sparkSession
     same = distinct_candidates(rows)
+    distinct = sorted(set(same.values()))
     specs = {int(r["spec_id"]): to_spec(r) for r in rows}
+    models = [specs[sid] for sid in distinct]
     schema = f"{KEY_SCHEMA}, spec_id bigint, mae double, n_scored int"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y = _series(pdf)
-        head = _head(pdf)
-        start = n0 if n0 is not None else len(y) - n0_from_end
-        scores: dict[int, tuple] = {}
-        if start is None or start < 1 or len(y) <= start:
-            return pd.DataFrame(columns=[*K, "spec_id", "mae", "n_scored"])
-        distinct = sorted(set(same.values()))
-        errs = {sid: [] for sid in distinct}
-        failed = {sid: False for sid in distinct}
-        for _, idx, preds in _backtest_many(y, [specs[sid] for sid in distinct], start, steps, False, maxiter):
-            for sid, pred in zip(distinct, preds):
-                if pred is None or not np.all(np.isfinite(pred)):
-                    failed[sid] = True
-                    continue
-                errs[sid].extend(np.abs(y[list(idx)] - pred))
-        for sid in distinct:
-            e = errs[sid]
-            scores[sid] = (None if failed[sid] or not e else float(np.mean(e)), len(e))
-        return pd.DataFrame([{**head, "spec_id": sid, "mae": scores[same[sid]][0], "n_scored": scores[same[sid]][1]}
-                             for sid in sorted(same)])
-
-    board = _prepared(logs, spark).groupBy(*K).applyInPandas(run, schema)
+    cols = [*K, "spec_id", "mae", "n_scored"]
+    n0_of = (lambda n: n0) if n0 is not None else (lambda n: n - n0_from_end)
+
+    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        def eligible(n: int) -> bool:
+            start = n0_of(n)
+            return start is not None and 1 <= start < n
+
+        series = [s for s in _batch_series(pdf) if eligible(len(s[1]))]
+        errs = {}
+        for head, y, _, _, idx, j, pred in backtest_batch(series, models, n0_of, steps, False, maxiter):
+            key = (tuple(head.values()), distinct[j])
+            e, failed = errs.get(key, ([], False))
+            if pred is None or not np.all(np.isfinite(pred)):
+                failed = True
+            else:
+                e = e + list(np.abs(y[list(idx)] - pred))
+            errs[key] = (e, failed)
+        out = []
+        for head, _, _ in series:
+            hk = tuple(head.values())
+            for sid in sorted(same):
+                e, failed = errs.get((hk, same[sid]), ([], True))
+                out.append({**head, "spec_id": sid, "mae": None if failed or not e else float(np.mean(e)),
+                            "n_scored": len(e)})
+        return pd.DataFrame(out, columns=cols)
+
+    board = series_batches(logs.select(*K, "ds", "y"), K, schema, per_batch, fit_partitions(spark))
     return rank_candidates(board)
 
 
@@ -435,28 +466,24 @@ def compare_models(logs: DataFrame, labelled: list[tuple[str, dict]], steps: int
                    maxiter: int = 500) -> tuple[DataFrame, DataFrame]:
     """Backtest named models per series; returns (scores, predictions beside actuals).
 
-    Each series is shuffled once and all models are fitted in its task.
+    Each series is shuffled once and all models are fitted in its batch.
     """
     spark = logs.sparkSession
     specs = [(label, to_spec(r), None if r["spec_id"] is None else int(r["spec_id"])) for label, r in labelled]
     schema = f"{KEY_SCHEMA}, model string, spec_id bigint, fold int, ds date, y double, yhat double"
+    cols = [*K, "model", "spec_id", "fold", "ds", "y", "yhat"]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y = _series(pdf)
-        head = _head(pdf)
-        ds = pdf["ds"].to_numpy()
+    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        start = len(y) - holdout
-        if start < 1:
-            return pd.DataFrame(columns=[*K, "model", "spec_id", "fold", "ds", "y", "yhat"])
-        for fold, idx, preds in _backtest_many(y, [sp for _, sp, _ in specs], start, steps, True, maxiter):
-            for (label, _, sid), pred in zip(specs, preds):
-                for j, t in enumerate(idx):
-                    rows.append({**head, "model": label, "spec_id": sid, "fold": fold, "ds": ds[t],
-                                 "y": float(y[t]), "yhat": float(pred[j]) if pred is not None else None})
-        return pd.DataFrame(rows, columns=[*K, "model", "spec_id", "fold", "ds", "y", "yhat"])
-
-    preds = _prepared(logs, spark).groupBy(*K).applyInPandas(run, schema)
+        for head, y, ds, fold, idx, j, pred in backtest_batch(_batch_series(pdf), [sp for _, sp, _ in specs],
+                                                               lambda n: n - holdout, steps, True, maxiter):
+            label, _, sid = specs[j]
+            for i, t in enumerate(idx):
+                rows.append({**head, "model": label, "spec_id": sid, "fold": fold, "ds": ds[t], "y": float(y[t]),
+                             "yhat": None if pred is None else float(pred[i])})
+        return pd.DataFrame(rows, columns=cols)
+
+    preds = series_batches(logs.select(*K, "ds", "y"), K, schema, per_batch, fit_partitions(spark))
     err = F.when(F.col("yhat").isNotNull(), F.abs(F.col("y") - F.col("yhat")))
     scores = preds.groupBy(*K, "model", "spec_id").agg(
         F.avg(err).alias("mae"), F.count(err).cast("int").alias("n_scored")
