@@ -154,7 +154,9 @@ def expand(spec: Spec, theta: np.ndarray):
         ma_poly = _polymul(ma_poly, seas)
     a = -ar_poly[:, 1:]
     b = ma_poly[:, 1:]
-    mean = c / ar_poly.sum(axis=1) if spec.trend else np.zeros(B)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        # A unit root in the AR polynomial has no finite mean; its likelihood is then not finite.
+        mean = c / ar_poly.sum(axis=1) if spec.trend else np.zeros(B)
     return a, b, mean
 
 
@@ -323,7 +325,8 @@ def _minimise(f, x0: np.ndarray, maxiter: int, h: float = 1e-5):
     def fg(x):
         pts = np.concatenate([x[None, :], x[None, :] + h * eye, x[None, :] - h * eye])
         vals = f(pts)
-        g = (vals[1 : k + 1] - vals[k + 1 :]) / (2 * h)
+        with np.errstate(invalid="ignore"):
+            g = (vals[1 : k + 1] - vals[k + 1 :]) / (2 * h)
         return vals[0], g
 
     x = np.array(x0, dtype=float)
@@ -613,7 +616,9 @@ def fit_problems(problems: list, maxiter: int = 50, h: float = 1e-5) -> list:
     for st, v in zip(live, evaluate([(st, stencil(st["x"])) for st in live])):
         f = -v / st["nobs"]
         st["f"] = f[0]
-        st["g"] = (f[1 : st["k"] + 1] - f[st["k"] + 1 :]) / (2 * h)
+        with np.errstate(invalid="ignore"):
+            # A stencil point outside the likelihood's domain gives a non-finite gradient; such fits stop.
+            st["g"] = (f[1 : st["k"] + 1] - f[st["k"] + 1 :]) / (2 * h)
     active = [st for st in live if st["k"] > 0 and np.isfinite(st["f"])]
     for _ in range(maxiter):
         if not active:
@@ -642,7 +647,8 @@ def fit_problems(problems: list, maxiter: int = 50, h: float = 1e-5) -> list:
         for st, v in zip(moved, evaluate([(st, stencil(st["xn"])) for st in moved])):
             f = -v / st["nobs"]
             k = st["k"]
-            fn, gn = f[0], (f[1 : k + 1] - f[k + 1 :]) / (2 * h)
+            with np.errstate(invalid="ignore"):
+                fn, gn = f[0], (f[1 : k + 1] - f[k + 1 :]) / (2 * h)
             s_vec, y_vec = st["xn"] - st["x"], gn - st["g"]
             sy = s_vec @ y_vec
             if sy > 1e-12:
