@@ -173,8 +173,10 @@ def pacf(spark: SparkSession, root: str, on: str = "level", max_lag: int = 50) -
     return stats.pacf(df, max_lag, value=value)
 
 
-def suggest_orders(spark: SparkSession, root: str) -> DataFrame:
-    return stats.suggest_orders(acf(spark, root, on="diff"), pacf(spark, root, on="diff"))
+def suggest_orders(spark: SparkSession, root: str, max_lag: int = 50) -> DataFrame:
+    df, value = _correlogram_input(spark, root, "diff")
+    acf_diff, pacf_diff = stats.correlograms(df, max_lag, value=value)
+    return stats.suggest_orders(acf_diff, pacf_diff)
 
 
 def adf_test(spark: SparkSession, root: str) -> DataFrame:
