@@ -162,13 +162,16 @@ def grid_search(spark: SparkSession, root: str, holdout: int = 12, steps: int =
     return write_and_read(spark, board, "leaderboard", out_dir).select(*K, "spec_id", "mae", "n_scored", "rank")
 
 
-def top_models(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return M.top_models(grid_search(spark, root), k)
+def top_models(spark: SparkSession, root: str, k: int = 5, board: DataFrame | None = None) -> DataFrame:
+    """The k best candidates per series; pass a stored ``grid_search`` result as ``board`` to skip the grid."""
+    return M.top_models(board if board is not None else grid_search(spark, root), k)
 
 
-def refit_best(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def refit_best(spark: SparkSession, root: str, out_dir: str | None = None,
+               board: DataFrame | None = None) -> DataFrame:
+    """Each series' winner refitted on the whole series; ``board`` as in :func:`top_models`."""
     rows = _specs(spark, root)
-    board = grid_search(spark, root)
+    board = board if board is not None else grid_search(spark, root)
     return write_and_read(spark, M.refit_best(log_panel(spark, root), board, rows), "chosen_models", out_dir)
 
 
