@@ -42,7 +42,8 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Each round counts groups with map-side aggregation and joins the counts to
     the rows, so a text that a third of all rows share is spread over tasks by
-    the adaptive skew join.
+    the adaptive skew join. The table of groups grows with the input, so it is
+    never broadcast.
     """
     docs = docs.drop("keep_id", "group_size", "kept")
     names = docs.columns
@@ -52,7 +53,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = _digits(docs, width)
     shared = stored(rows.groupBy("_bytes", "_prefix").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "radix-groups")
     split = stored(
-        rows.join(shared, ["_bytes", "_prefix"], "left")
+        rows.join(shared.hint("merge"), ["_bytes", "_prefix"], "left")
         .select(*names, (F.col("_n").isNotNull()).alias("_open"), F.monotonically_increasing_id().alias("_row")),
         "radix-rows",
     )
@@ -69,7 +70,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
         groups = stored(
             rows.groupBy("_bytes", "_prefix").agg(F.count(F.lit(1)).alias("_n"), best).where("_n > 1"), "radix-groups"
         )
-        split = rows.join(groups, ["_bytes", "_prefix"], "left").withColumn(
+        split = rows.join(groups.hint("merge"), ["_bytes", "_prefix"], "left").withColumn(
             "_open", F.col("_n").isNotNull() & (F.col("_bytes") > width)
         )
         ended = split.where(~F.col("_open")).select(
