@@ -2,9 +2,9 @@
 
 A document is the set of its word shingles. ``HALVES`` small collections of
 ``ROWS`` minimum hashes are computed, and every pair of collections forms one
-table key: 12 collections of 3 give 66 tables of 6 hashes each from 36 hashes
-instead of 396. Two documents of similarity 0.8 share a table with probability
-0.998. Candidates are confirmed on their full shingle sets.
+table key: 14 collections of 3 give 91 tables of 6 hashes each from 42 hashes
+instead of 546. Two documents of similarity 0.8 share a table with probability
+0.999. Candidates are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from monthcast.llm.components import connected_components
 from monthcast.llm.storage import bound_batches, read_table, stored
 from monthcast.session import ship_package
 
-HALVES, ROWS = 12, 3
-#: By how much the number of hubs of a bucket grows from round to round.
-MORE_HUBS = 16
+HALVES, ROWS = 14, 3
+#: Hubs that a later round draws from the main component of a bucket, and from its other members.
+NEW_HUBS = 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(11).integers(1, 1 << 63, HALVES * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -96,19 +96,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    joined = pairs.join(left, "doc").join(right, "hub")
+    joined = pairs.join(left.hint("merge"), "doc").join(right.hint("merge"), "hub")
     return joined.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("doc", "hub")
 
 
-def _in_open_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members, with their component, of the buckets that hold more than one component."""
+def _new_pairs(buckets: DataFrame, labels: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs to compare in buckets that hold more than one component.
+
+    The component with the lowest id is a bucket's main one. Only members outside
+    it are compared, with a few hubs drawn from the main component and a few drawn
+    from the others, so the pairs grow as the members do.
+    """
     placed = stored(
         buckets.join(labels.withColumnRenamed("node", "doc"), "doc", "left")
-        .withColumn("component", F.coalesce("component", "doc")),
+        .select("key", "doc", "n", F.coalesce("component", "doc").alias("component")),
         "near-placed",
     )
-    spread = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return stored(placed.join(stored(spread.where("low < high").select("key"), "near-open"), "key"), "near-members")
+    ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_ = stored(
+        placed.join(stored(ends.where("low < high").select("key", "low"), "near-open"), "key")
+        .withColumn("main", F.col("component") == F.col("low")),
+        "near-members",
+    )
+    drawn = [
+        F.min(F.struct(F.xxhash64("doc", F.lit(turn * NEW_HUBS + k)), F.col("doc").alias("hub"),
+                       F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))).alias(f"_{k}")
+        for k in range(NEW_HUBS)
+    ]
+    hubs = open_.groupBy("key", "main").agg(*drawn).select("key", F.explode(F.array(*[f"_{k}" for k in range(NEW_HUBS)])).alias("h"))
+    hubs = stored(hubs.select("key", "h.hub", "h.hub_n", "h.hub_component").distinct(), "near-hubs")
+    different = (F.col("component") != F.col("hub_component")) & _similar_size(F.col("n"), F.col("hub_n"), percent)
+    return open_.where("not main").join(hubs, "key").where(different).select("doc", "hub").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -121,9 +139,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     no link either and is kept. Rows that share an id count as one document.
 
     Documents with the same set are one class from the start. In a table bucket
-    every class is first compared with one hub, not with all others. Only where
-    members of a bucket then lie in different components, more hubs follow, each
-    compared with the members of other components, until none is left to compare.
+    every class is first compared with one hub, not with all others. Where members
+    of a bucket then lie in different components, rounds with newly drawn hubs
+    follow until a round links nothing.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -140,7 +158,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ])
     entries = classes.select("doc", "n", F.explode(keys).alias("key"))
     shared = stored(entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "near-keys")
-    buckets = stored(entries.join(shared, "key"), "near-buckets")
+    buckets = stored(entries.join(shared.hint("merge"), "key"), "near-buckets")
 
     candidates = buckets.select(F.col("doc").alias("doc_id")).distinct()
 
@@ -149,7 +167,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return pd.Series([shingle_set(t, width).view(np.int64) for t in texts])
 
     sets = stored(
-        docs.select("doc_id", "text").join(stored(candidates, "near-candidates"), "doc_id")
+        docs.select("doc_id", "text").join(stored(candidates, "near-candidates").hint("merge"), "doc_id")
         .select("doc_id", shingles("text").alias("shingles")),
         "near-sets",
     )
@@ -161,21 +179,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = stored(_confirmed(tested, sets, percent), "near-links")
     labels = stored(connected_components(links), "near-components")
 
-    reach, largest = 1, shared.agg(F.max("members")).first()[0] or 0
-    while reach < largest:
-        placed = _in_open_buckets(buckets.where(F.col("members") > max(2, reach)), labels)
-        draw = F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) / float(1 << 20) * F.col("members")
-        drawn = placed.where((draw >= (reach if reach > 1 else 0)) & (draw < reach * MORE_HUBS))
-        hubs = stored(drawn.select("key", *[F.col(c).alias(f"hub_{c}") for c in ("doc", "n", "component")]), "near-hubs")
-        different = (F.col("component") != F.col("hub_component")) & _similar_size(F.col("n"), F.col("hub_n"), percent)
-        pairs = placed.join(hubs, "key").where(different).select("doc", F.col("hub_doc").alias("hub")).distinct()
-        pairs = stored(pairs.join(tested, ["doc", "hub"], "left_anti"), "near-pairs")
+    turn = 0
+    larger = buckets.where("members > 2")  # two members have been compared
+    while True:
+        pairs = stored(_new_pairs(larger, labels, turn, percent).join(tested, ["doc", "hub"], "left_anti"), "near-pairs")
         found = stored(_confirmed(pairs, sets, percent), "near-links")
-        tested = tested.union(pairs).union(pairs.select("hub", "doc"))
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = stored(connected_components(links), "near-components")
-        reach *= MORE_HUBS
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        tested = tested.union(pairs)
+        labels = stored(connected_components(links), "near-components")
+        turn += 1
 
     grouped = classes.select("digest", "doc").join(labels.withColumnRenamed("node", "doc"), "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component_id")
@@ -195,4 +209,5 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
     groups = near_duplicates(docs.select("doc_id", "text"), width, percent)
-    return docs.join(stored(groups.where("not kept").select("doc_id").distinct(), "near-dropped"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "near-dropped")
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
