@@ -97,9 +97,8 @@ def language_references(counted: DataFrame) -> list[tuple[list[float], list[floa
     return found
 
 
-def divergence(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance, from 0 to 1, between an array of counts and the shares of a reference."""
-    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
+def divergence(counts: Column, total: Column, reference: list[float]) -> Column:
+    """Jensen-Shannon distance, from 0 to 1, between an array of counts with its sum and the shares of a reference."""
 
     def term(p: Column, q: Column) -> Column:
         half = (p + q) / 2
@@ -120,7 +119,8 @@ def judge_quality(docs: DataFrame, least_words: int = LEAST_WORDS, most_distance
     """
     counted = stored(text_statistics(docs), "quality-counts")
     distances = [
-        (divergence(F.col("classes"), classes) + divergence(F.col("common"), common)) / 2
+        (divergence(F.col("classes"), F.col("word_chars") + F.get("classes", F.lit(0)), classes)
+         + divergence(F.col("common"), F.col("n_words"), common)) / 2
         for classes, common in language_references(counted)
     ]
     nearest = F.array_min(F.array(*distances)) if distances else F.lit(0.0)
