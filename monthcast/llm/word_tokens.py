@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from monthcast.llm.pieces import PieceTable
-from monthcast.llm.storage import bound_batches, read_table, text_or_empty
+from monthcast.llm.storage import bound_batches, read_table
 from monthcast.session import ship_package
 
 #: How the vocabulary's texts are cut into words.
@@ -169,6 +169,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _packed(table: PieceTable, texts: pd.Series) -> list[bytes]:
+    ids, lengths = table.ids_of([pieces(t or "") for t in texts])
+    blob, ends = ids.astype("<u4").tobytes(), np.cumsum(lengths) * 4
+    return [blob[a:b] for a, b in zip(ends - lengths * 4, ends)]
+
+
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` with ``ids``: the token ids of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -183,9 +189,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         _, table = _tokenizer(definition.value)
-        ids, lengths = table.ids_of([pieces(t or "") for t in texts])
-        blob, ends = ids.astype("<u4").tobytes(), np.cumsum(lengths) * 4
-        return pd.Series([blob[a:b] for a, b in zip(ends - lengths * 4, ends)])
+        return pd.Series(_packed(table, texts))
 
     return docs.select(*[c for c in docs.columns if c != "ids"], encode("text").alias("ids"))
 
@@ -202,14 +206,28 @@ def decode_ids(spark: SparkSession, ids: Column, path: str) -> Column:
     return decode(ids)
 
 
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` of every row of ``docs``, encoded and decoded in one pass."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    bound_batches(spark)
+    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        tokenizer, table = _tokenizer(definition.value)
+        packed = _packed(table, texts)
+        return pd.DataFrame({"ids": packed, "decoded": [tokenizer.decode(np.frombuffer(p, "<u4")) for p in packed]})
+
+    return docs.select("doc_id", both("text").alias("_both")).select("doc_id", "_both.*")
+
+
 def token_report(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens of every document, with checksums of its ids and of the text they decode to."""
-    path = tokenizer_file("word_bpe_49k.json")
-    docs = read_table(spark, root, "documents").select("doc_id", text_or_empty().alias("text"))
-    encoded = encode_texts(docs, path).select("doc_id", "ids")
-    return encoded.select(
+    found = round_trip(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"))
+    return found.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(spark, F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
