@@ -23,7 +23,9 @@ from monthcast.session import ship_package
 
 HALVES, ROWS = 14, 3
 #: Hubs that a later round draws from the main component of a bucket, and from its other members.
-NEW_HUBS = 4
+NEW_HUBS = 8
+#: Rounds with newly drawn hubs.
+LATER_ROUNDS = 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(11).integers(1, 1 << 63, HALVES * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -126,7 +128,10 @@ def _new_pairs(buckets: DataFrame, labels: DataFrame, turn: int, percent: int) -
     hubs = open_.groupBy("key", "main").agg(*drawn).select("key", F.explode(F.array(*[f"_{k}" for k in range(NEW_HUBS)])).alias("h"))
     hubs = stored(hubs.select("key", "h.hub", "h.hub_n", "h.hub_component").distinct(), "near-hubs")
     different = (F.col("component") != F.col("hub_component")) & _similar_size(F.col("n"), F.col("hub_n"), percent)
-    return open_.where("not main").join(hubs, "key").where(different).select("doc", "hub").distinct()
+    # A member shares many buckets with the same main component; one of them is enough.
+    one = F.min(F.struct(F.xxhash64("key"), "key", "n", "component")).alias("one")
+    seekers = stored(open_.where("not main").groupBy("doc", "low").agg(one).select("doc", "one.key", "one.n", "one.component"), "near-seekers")
+    return seekers.join(hubs, "key").where(different).select("doc", "hub").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -140,8 +145,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Documents with the same set are one class from the start. In a table bucket
     every class is first compared with one hub, not with all others. Where members
-    of a bucket then lie in different components, rounds with newly drawn hubs
-    follow until a round links nothing.
+    of a bucket then lie in different components, they are compared with
+    ``2 * NEW_HUBS`` newly drawn hubs in each of ``LATER_ROUNDS`` rounds. A link can
+    be missed only where its documents share no table, or where a member resembles
+    few others of its bucket and none of the hubs.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -179,9 +186,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = stored(_confirmed(tested, sets, percent), "near-links")
     labels = stored(connected_components(links), "near-components")
 
-    turn = 0
     larger = buckets.where("members > 2")  # two members have been compared
-    while True:
+    for turn in range(LATER_ROUNDS):
         pairs = stored(_new_pairs(larger, labels, turn, percent).join(tested, ["doc", "hub"], "left_anti"), "near-pairs")
         found = stored(_confirmed(pairs, sets, percent), "near-links")
         if found.isEmpty():
@@ -189,7 +195,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         links = links.union(found)
         tested = tested.union(pairs)
         labels = stored(connected_components(links), "near-components")
-        turn += 1
 
     grouped = classes.select("digest", "doc").join(labels.withColumnRenamed("node", "doc"), "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component_id")
