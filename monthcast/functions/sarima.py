@@ -450,6 +450,7 @@ def opg_std_errors(y: np.ndarray, spec: Spec, params: np.ndarray, X: np.ndarray
         Xw = np.column_stack([difference(X[:, j], spec.d, spec.D, spec.s) for j in range(X.shape[1])])
     k = len(params)
     steps = h * np.maximum(1.0, np.abs(params))
+    steps[-1] = h * abs(params[-1])  # the variance has the scale of the series
     pts = np.concatenate([params[None, :] + np.diag(steps), params[None, :] - np.diag(steps)])
     ll = obs_loglik(spec, w, pts, Xw)
     scores = (ll[:k] - ll[k:]) / (2 * steps[:, None])
