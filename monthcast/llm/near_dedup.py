@@ -16,16 +16,13 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from monthcast.llm.components import connected_components
 from monthcast.llm.storage import bound_batches, read_table, stored
 from monthcast.session import ship_package
 
 HALVES, ROWS = 14, 3
-#: Hubs that a later round draws from the main component of a bucket, and from its other members.
-NEW_HUBS = 8
-#: Rounds with newly drawn hubs.
-LATER_ROUNDS = 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(11).integers(1, 1 << 63, HALVES * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -102,36 +99,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("doc", "hub")
 
 
-def _new_pairs(buckets: DataFrame, labels: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs to compare in buckets that hold more than one component.
-
-    The component with the lowest id is a bucket's main one. Only members outside
-    it are compared, with a few hubs drawn from the main component and a few drawn
-    from the others, so the pairs grow as the members do.
-    """
+def _open_members(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc``, ``n`` and ``component`` of the members of buckets that hold more than one component."""
     placed = stored(
         buckets.join(labels.withColumnRenamed("node", "doc"), "doc", "left")
         .select("key", "doc", "n", F.coalesce("component", "doc").alias("component")),
         "near-placed",
     )
-    ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = stored(
-        placed.join(stored(ends.where("low < high").select("key", "low"), "near-open"), "key")
-        .withColumn("main", F.col("component") == F.col("low")),
-        "near-members",
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(stored(mixed.select("key"), "near-open"), "key").select("doc", "n", "component").distinct()
+
+
+def _rare_first_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``members`` in different components that can be similar enough.
+
+    Shingles are put in one order, those that few members have first. What two
+    members share lies at or after the first shingle they share, so the shorter
+    rest of the two from there on bounds their overlap. A passage that many members
+    have comes last, where its rest is too short unless it alone makes them similar.
+    """
+    open_ = stored(members, "near-members")
+    words = stored(
+        sets.join(open_.withColumnRenamed("doc", "doc_id"), "doc_id")
+        .select(F.col("doc_id").alias("doc"), "n", "component", F.explode("shingles").alias("shingle")),
+        "near-shingles",
+    )
+    # The component with most members is compared with the others only, not within itself.
+    sizes = stored(open_.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "near-sizes")
+    uses = words.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("uses")).join(sizes, "component")
+    uses = uses.groupBy("shingle").agg(F.sum("uses").alias("uses"), F.max(F.struct("size", "component"))["component"].alias("main"))
+    common = words.join(stored(uses.where("uses > 1"), "near-uses"), "shingle")
+    rest = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("uses"), F.desc("shingle")))
+    entries = stored(
+        common.withColumn("rest", rest).where(F.col("rest") * 100 >= F.col("n") * percent)
+        .select("shingle", "doc", "n", "component", "rest", (F.col("component") == F.col("main")).alias("main")),
+        "near-entries",
     )
-    drawn = [
-        F.min(F.struct(F.xxhash64("doc", F.lit(turn * NEW_HUBS + k)), F.col("doc").alias("hub"),
-                       F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))).alias(f"_{k}")
-        for k in range(NEW_HUBS)
-    ]
-    hubs = open_.groupBy("key", "main").agg(*drawn).select("key", F.explode(F.array(*[f"_{k}" for k in range(NEW_HUBS)])).alias("h"))
-    hubs = stored(hubs.select("key", "h.hub", "h.hub_n", "h.hub_component").distinct(), "near-hubs")
-    different = (F.col("component") != F.col("hub_component")) & _similar_size(F.col("n"), F.col("hub_n"), percent)
-    # A member shares many buckets with the same main component; one of them is enough.
-    one = F.min(F.struct(F.xxhash64("key"), "key", "n", "component")).alias("one")
-    seekers = stored(open_.where("not main").groupBy("doc", "low").agg(one).select("doc", "one.key", "one.n", "one.component"), "near-seekers")
-    return seekers.join(hubs, "key").where(different).select("doc", "hub").distinct()
+    # Of two members the one with fewer shingles must share even more of its own.
+    short = entries.where(F.col("rest") * (100 + percent) >= F.col("n") * (2 * percent))
+    a, b = short.alias("a"), entries.alias("b")
+    fits = (
+        (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+        & (F.struct("a.n", "a.doc") < F.struct("b.n", "b.doc"))
+        & (F.least("a.rest", "b.rest") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
+    )
+    pairs = a.where("not main").join(b, fits).select(F.col("b.doc").alias("doc"), F.col("a.doc").alias("hub"))
+    more = a.where("main").join(b.where("not main"), fits).select(F.col("b.doc").alias("doc"), F.col("a.doc").alias("hub"))
+    return pairs.union(more).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -144,11 +158,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     no link either and is kept. Rows that share an id count as one document.
 
     Documents with the same set are one class from the start. In a table bucket
-    every class is first compared with one hub, not with all others. Where members
-    of a bucket then lie in different components, they are compared with
-    ``2 * NEW_HUBS`` newly drawn hubs in each of ``LATER_ROUNDS`` rounds. A link can
-    be missed only where its documents share no table, or where a member resembles
-    few others of its bucket and none of the hubs.
+    every class is first compared with the shortest one and a drawn one, not with all
+    others. Where members of a bucket then lie in different components, all pairs of
+    them whose rarer shingles allow a link are compared. A link can be missed only where its
+    documents share no table.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -179,22 +192,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "near-sets",
     )
 
-    first = buckets.groupBy("key").agg(F.min(F.struct("doc", "n")).alias("hub"))
-    hubs = stored(first.select("key", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n")), "near-hubs")
+    first = buckets.groupBy("key").agg(
+        F.min(F.struct("n", "doc")).alias("shortest"), F.min(F.struct(F.xxhash64("doc"), "n", "doc")).alias("drawn")
+    )
+    hubs = first.select("key", F.explode(F.array(*[F.struct(f"{h}.doc", f"{h}.n") for h in ("shortest", "drawn")])).alias("hub"))
+    hubs = stored(hubs.select("key", F.col("hub.doc").alias("hub"), F.col("hub.n").alias("hub_n")).distinct(), "near-hubs")
     pairs = buckets.join(hubs, "key").where((F.col("doc") != F.col("hub")) & _similar_size(F.col("n"), F.col("hub_n"), percent))
     tested = stored(pairs.select("doc", "hub").distinct(), "near-pairs")
     links = stored(_confirmed(tested, sets, percent), "near-links")
     labels = stored(connected_components(links), "near-components")
 
     larger = buckets.where("members > 2")  # two members have been compared
-    for turn in range(LATER_ROUNDS):
-        pairs = stored(_new_pairs(larger, labels, turn, percent).join(tested, ["doc", "hub"], "left_anti"), "near-pairs")
-        found = stored(_confirmed(pairs, sets, percent), "near-links")
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        tested = tested.union(pairs)
-        labels = stored(connected_components(links), "near-components")
+    pairs = _rare_first_pairs(_open_members(larger, labels), sets, percent)
+    pairs = stored(pairs.join(tested, ["doc", "hub"], "left_anti"), "near-pairs")
+    found = stored(_confirmed(pairs, sets, percent), "near-links")
+    if not found.isEmpty():
+        labels = stored(connected_components(links.union(found)), "near-components")
 
     grouped = classes.select("digest", "doc").join(labels.withColumnRenamed("node", "doc"), "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component_id")
