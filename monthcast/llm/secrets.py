@@ -22,6 +22,8 @@ ASSIGN = (
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 STRING = r"[A-Za-z0-9+/_-]{20,}"
+#: Parts of a string that mixes the signs of both 64-letter alphabets, as a path with a key in it may.
+PARTS = (r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}")
 KINDS = ("assign", "access", "hex", "random")
 
 DIGITS, CAPITALS, SMALL = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,6 +65,14 @@ def spans(text: Column, pattern: str, only: Column) -> Column:
     return F.when(only, F.filter(walked, lambda s: s["found"].isNotNull())).otherwise(none)
 
 
+def _in_one_alphabet(s: Column) -> Column:
+    """The span itself, or its long parts that keep to one alphabet if the whole does not."""
+    inside = F.transform(F.concat(*[spans(s["found"], part, F.lit(True)) for part in PARTS]), lambda p: F.struct(
+        (s["start"] + p["start"]).alias("start"), (s["start"] + p["stop"]).alias("stop"), p["found"].alias("found"),
+    ))
+    return F.when(s["found"].rlike("[+/]") & s["found"].rlike("[_-]"), F.array_distinct(inside)).otherwise(F.array(s))
+
+
 def tail(z: Column) -> Column:
     """Probability that a standard normal value lies above ``z``, by a logistic approximation."""
     z = F.least(F.greatest(z, F.lit(-6.0)), F.lit(12.0))
@@ -135,7 +145,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.filter(spans(text, ACCESS, text.contains("AKIA")), lambda s: F.length(s["found"]) >= 20).alias("access"),
         spans(text, HEX, text.rlike(HEX)).alias("hex"),
         F.filter(
-            spans(text, STRING, text.rlike(STRING)),
+            F.flatten(F.transform(spans(text, STRING, text.rlike(STRING)), _in_one_alphabet)),
             lambda s: s["found"].rlike("[0-9]") | s["found"].rlike("[a-z][A-Z].*[a-z][A-Z]"),
         ).alias("strings"),
     )
@@ -150,7 +160,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     limits = ordinary_limits(tested.select(F.explode("strings").alias("s")).select("s.range", "s.step"))
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.lit(None).cast("map<int,int>")
     random = F.filter("strings", lambda s: s["step"] < F.coalesce(limit[s["range"]], F.lit(MOST_STEPS + 1)))
-    return tested.select("doc_id", "known", _of_kind(random, "random").alias("random"))
+    # Parts in the two alphabets can lie in each other; the longer one is listed.
+    within = lambda s, o: (o["start"] <= s["start"]) & (s["stop"] <= o["stop"]) & (o["stop"] - o["start"] > s["stop"] - s["start"])
+    found = tested.select("doc_id", "known", random.alias("random"))
+    outer = F.filter("random", lambda s: ~F.exists("random", lambda o: within(s, o)))
+    return found.select("doc_id", "known", _of_kind(outer, "random").alias("random"))
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
