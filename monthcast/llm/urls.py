@@ -20,8 +20,19 @@ from monthcast.llm.storage import read_table, stored
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)([^#]*)"
-CANONICAL = r"""(?is)<link\b[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*\burl=["']?([^"'\s>]+)"""
+#: For each kind of link: its tags, what marks them and where they hold the target. Attributes come in any order.
+LINKS = {
+    "canonical": (
+        r"(?i)<link\b[^>]*>",
+        r"""(?i)[\s"']rel\s*=\s*("[^"]*\bcanonical\b|'[^']*\bcanonical\b|canonical(?=[\s/>]))""",
+        r"""(?i)[\s"']href\s*=\s*["']?\s*([^"'\s>]+)""",
+    ),
+    "refresh": (
+        r"(?i)<meta\b[^>]*>",
+        r"""(?i)[\s"']http-equiv\s*=\s*["']?\s*refresh\b""",
+        r"""(?i)\burl\s*=\s*["']?\s*([^"'\s>]+)""",
+    ),
+}
 
 
 def _part(url: Column, group: int) -> Column:
@@ -55,15 +66,40 @@ def matching_rule(host_: Column, path_: Column, rules: dict[str, str]) -> Column
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def _without_dots(path_: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    step = lambda taken, x: (
+        F.when(x == "..", F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))).when(x == ".", taken).otherwise(F.array_append(taken, x))
+    )
+    return F.array_join(F.aggregate(F.split(path_, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full address of a link's target on the page ``url``."""
+    site = F.concat(F.lit("x://"), host(url))
+    folder = F.concat(F.lit("/"), F.regexp_replace(path(url), r"^/|[^/]*$", ""))
+    named = F.regexp_extract(target, r"^[^?#]*", 0)
+    rest = F.substring(target, F.length(named) + 1, F.length(target))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("x:"), target))
+        .when(target.startswith("#"), url)
+        .when(target.startswith("?"), F.concat(site, path(url), target))
+        .when(target.startswith("/"), F.concat(site, _without_dots(named), rest))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, named)), rest))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Plain addresses of pages and of the pages they redirect to or name as canonical."""
     targets = []
-    for word, pattern in (("canonical", CANONICAL), ("refresh", REFRESH)):
-        found = F.when(F.lower("html").contains(word), F.regexp_extract("html", pattern, 1))
-        absolute = F.when(found.startswith("/") & ~found.startswith("//"), F.concat(F.lit("x://"), host(F.col("url")), found))
-        targets.append(F.coalesce(absolute, found))
-    linked = pages.select(plain_address(F.col("url")).alias("a"), F.explode(F.array(*targets)).alias("target"))
-    return linked.select("a", plain_address(F.col("target")).alias("b")).where("a != b")
+    for word, (tag, mark, value) in LINKS.items():
+        tags = F.filter(F.regexp_extract_all("html", F.lit(tag), F.lit(0)), lambda t: t.rlike(mark) & t.rlike(value))
+        targets.append(F.when(F.lower("html").contains(word), F.regexp_extract(F.get(tags, F.lit(0)), value, 1)))
+    linked = pages.select("url", F.explode(F.array(*targets)).alias("target")).where("target != ''")
+    return linked.select(
+        plain_address(F.col("url")).alias("a"), plain_address(resolved(F.col("target"), F.col("url"))).alias("b")
+    ).where("a != b")
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
