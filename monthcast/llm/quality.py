@@ -21,8 +21,11 @@ COMMON_WORDS = (
 CLASSES = {"capitals": r"\p{Lu}+", "digits": r"\p{Nd}+", "punctuation": r"\p{P}+", "symbols": r"\p{S}+"}
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
-#: Texts with fewer words are not compared, and the greatest distance that passes.
-LEAST_WORDS, MOST_DISTANCE = 50, 0.25
+#: Texts with fewer words are not compared.
+LEAST_WORDS = 50
+#: The greatest distances that pass. Nine in ten texts of each language lie below 0.09 and 0.18;
+#: a text without any common word lies at 0.26 or more from the common words.
+MOST_CLASSES, MOST_COMMON = 0.25, 0.25
 
 
 def _removed(text: Column, pattern: str) -> Column:
@@ -109,24 +112,32 @@ def divergence(counts: Column, total: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
 
 
-def judge_quality(docs: DataFrame, least_words: int = LEAST_WORDS, most_distance: float = MOST_DISTANCE) -> DataFrame:
+def judge_quality(docs: DataFrame, least_words: int = LEAST_WORDS, most_classes: float = MOST_CLASSES, most_common: float = MOST_COMMON) -> DataFrame:
     """The counts of every row of ``docs`` with ``distance``, ``base_failed`` and ``kept``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``. A text fails with fewer than 10
     words or with more than a fifth of its words in repeated windows. Others are
-    kept if they have fewer than ``least_words`` words or are within
-    ``most_distance`` of a language; without any labelled text all of them are.
+    kept if they have fewer than ``least_words`` words or if both their character
+    classes and their common words are within their limits for one language;
+    without any labelled text all of them are. ``distance`` is the mean of the two
+    distances for the nearest language.
     """
     counted = stored(text_statistics(docs), "quality-counts")
     distances = [
-        (divergence(F.col("classes"), F.col("word_chars") + F.get("classes", F.lit(0)), classes)
-         + divergence(F.col("common"), F.col("n_words"), common)) / 2
+        F.struct(
+            divergence(F.col("classes"), F.col("word_chars") + F.get("classes", F.lit(0)), classes).alias("classes"),
+            divergence(F.col("common"), F.col("n_words"), common).alias("common"),
+        )
         for classes, common in language_references(counted)
     ]
-    nearest = F.array_min(F.array(*distances)) if distances else F.lit(0.0)
+    compared = counted.withColumn("_distances", F.when(F.col("n_words") >= least_words, F.array(*distances))) if distances else (
+        counted.withColumn("_distances", F.lit(None).cast("array<struct<classes:double,common:double>>"))
+    )
+    nearest = F.array_min(F.transform("_distances", lambda d: (d["classes"] + d["common"]) / 2))
+    near = F.exists("_distances", lambda d: (d["classes"] <= most_classes) & (d["common"] <= most_common))
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
-    judged = counted.withColumns({"distance": F.when(F.col("n_words") >= least_words, nearest), "base_failed": failed})
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= most_distance, F.lit(True)))
+    judged = compared.withColumns({"distance": nearest, "base_failed": failed})
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(near, F.lit(True))).drop("_distances")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
