@@ -16,14 +16,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``rows`` written to the shared checkpoint folder and read back.
 
     Cuts the lineage, so that a lost executor costs a read and no recomputation,
     and lets Spark plan what follows with the table's true size.
     """
     path = shared_dir(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
