@@ -26,7 +26,9 @@ from monthcast.llm.word_tokens import tokenizer_file
 from monthcast.session import ship_package
 
 #: Most words remembered before the memory is emptied.
-MOST_WORDS = 200_000
+MOST_WORDS = 100_000
+#: Characters of text that are aligned at once; a longer text is aligned whole.
+AT_ONCE = 1 << 19
 #: Most pairs of ids whose counts are sent to every task; more are joined by a shuffle.
 MOST_SENT_PAIRS = 4_000_000
 
@@ -59,6 +61,16 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     return a, np.arange(len(a)) - np.repeat(np.cumsum(count) - count - first, count)
 
 
+def _portions(texts: list[str | None]) -> Iterator[slice]:
+    """Slices of ``texts`` that hold about ``AT_ONCE`` characters each."""
+    start = held = 0
+    for stop, text in enumerate(texts, 1):
+        held += len(text or "")
+        if held >= AT_ONCE or stop == len(texts):
+            yield slice(start, stop)
+            start, held = stop, 0
+
+
 def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Places of all items of runs that start at ``starts``."""
     before = np.cumsum(lengths) - lengths
@@ -192,8 +204,11 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition.value, model.value)
         for batch in batches:
-            found = aligner.align(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *found.columns], ["doc_id", *found.schema.names])
+            texts = batch["text"].to_pylist()
+            for part in _portions(texts):
+                found = aligner.align(texts[part])
+                ids = batch["doc_id"][part]
+                yield pa.RecordBatch.from_arrays([ids, *found.columns], ["doc_id", *found.schema.names])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {id_type}, {ALIGNED}")
