@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from monthcast.llm.byte_tokens import byte_encoder, words_between_spaces
 from monthcast.llm.pieces import PieceTable
 from monthcast.llm.storage import bound_batches, read_table, text_or_empty
 from monthcast.llm.word_tokens import tokenizer_file
@@ -31,10 +32,12 @@ from monthcast.session import shared_dir, ship_package
 
 #: Ids after which a shard ends with the current document.
 SHARD_IDS = 1 << 20
+#: Characters of text for each task that writes shards.
+TASK_CHARACTERS = 1 << 26
 #: Bytes of a plane between two stored counts of ones.
 BLOCK = 64
 SHARD_SCHEMA = (
-    "part int, turn int, doc_ids array<long>, lengths array<long>, n long, "
+    "part int, turn int, before long, doc_ids array<long>, lengths array<long>, n long, "
     "planes array<binary>, zeros array<long>, counts array<binary>"
 )
 
@@ -137,28 +140,31 @@ class WaveletMatrix:
         return place
 
 
-#: A space between two other characters: byte-level vocabularies never join what is on its left to it.
-BORDER = re.compile(r"(?<=\S) (?=\S)")
-ODD_SPACES = re.compile(r"\s \s")
-
-
 def space_pieces(text: str) -> list[str]:
     """The text in pieces that are encoded alone as they are within it; each but the first starts with its space."""
-    first, *rest = BORDER.split(text) if ODD_SPACES.search(text) else text.split(" ")
+    first, *rest = words_between_spaces(text)
     return [first, *[" " + piece for piece in rest]]
 
 
 @lru_cache(maxsize=2)
 def _pieces(definition: str) -> PieceTable:
+    """Ids of pieces; those that hold the string of a special token, which stands for that token, by the library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    special = re.compile("|".join(re.escape(t.content) for t in library.get_added_tokens_decoder().values()) or r"\Z.")
+    plain = byte_encoder(definition)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        marked = {k: piece for k, piece in enumerate(pieces) if special.search(piece)}
+        ids, lengths = plain([piece if k not in marked else "" for k, piece in enumerate(pieces)] if marked else pieces)
+        if marked:
+            found = [library.encode(piece, add_special_tokens=False).ids for piece in marked.values()]
+            places, sizes = list(marked), list(map(len, found))
+            ids = np.insert(ids, np.repeat(np.cumsum(lengths)[places], sizes), [i for one in found for i in one])
+            lengths[places] = sizes
+        return ids, lengths
 
     return PieceTable(encode)
 
@@ -177,7 +183,7 @@ def write_shards(docs: DataFrame, path: str, folder: str, end_id: int) -> None:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = _pieces(definition.value)
-        part, turn = TaskContext.get().partitionId(), 0
+        part, turn, before = TaskContext.get().partitionId(), 0, 0
         ids: list[np.ndarray] = []
         lengths: list[int] = []
         names: list[int | None] = []
@@ -185,8 +191,8 @@ def write_shards(docs: DataFrame, path: str, folder: str, end_id: int) -> None:
 
         def shard() -> pd.DataFrame:
             made = WaveletMatrix.of(np.concatenate(ids))
-            row = (part, turn, names, lengths, made.n, made.planes, made.zeros, made.counts)
-            return pd.DataFrame([row], columns=["part", "turn", "doc_ids", "lengths", "n", "planes", "zeros", "counts"])
+            row = (part, turn, before, names, lengths, made.n, made.planes, made.zeros, made.counts)
+            return pd.DataFrame([row], columns=["part", "turn", "before", "doc_ids", "lengths", "n", "planes", "zeros", "counts"])
 
         for batch in batches:
             found, counts = table.ids_of([space_pieces(t) for t in batch["text"]])
@@ -195,29 +201,33 @@ def write_shards(docs: DataFrame, path: str, folder: str, end_id: int) -> None:
             stops = np.cumsum(counts)
             done = 0
             while done < len(counts):
-                before = stops[done] - counts[done]
-                last = min(int(np.searchsorted(stops, before + SHARD_IDS - held)), len(counts) - 1)
-                ids.append(found[before : stops[last]])
+                first = stops[done] - counts[done]
+                last = min(int(np.searchsorted(stops, first + SHARD_IDS - held)), len(counts) - 1)
+                ids.append(found[first : stops[last]])
                 lengths += counts[done : last + 1].tolist()
                 names += [None if pd.isna(d) else int(d) for d in batch["doc_id"].iloc[done : last + 1]]
-                held += int(stops[last] - before)
+                held += int(stops[last] - first)
                 done = last + 1
                 if held >= SHARD_IDS:
                     yield shard()
-                    ids, lengths, names, held, turn = [], [], [], 0, turn + 1
+                    ids, lengths, names, held, turn, before = [], [], [], 0, turn + 1, before + held
         if lengths:
             yield shard()
 
-    ordered = docs.select("doc_id", text_or_empty().alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-characters // TASK_CHARACTERS))
+    ordered = texts.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(encode, SHARD_SCHEMA).write.parquet(folder)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shards of a folder with ``start``: the ids in all shards before."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(folder)
-    before = Window.orderBy("part", "turn").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("part", "turn", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))  # a row for each million ids
-    return shards.join(starts, ["part", "turn"])
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = shards.groupBy("part").agg(F.sum("n").alias("n"))  # a row for each task that wrote shards
+    starts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
+    return shards.join(F.broadcast(starts), "part").withColumn("start", F.col("_start") + F.col("before")).drop("_start", "before")
 
 
 def shard_documents(shards: DataFrame) -> DataFrame:
@@ -238,6 +248,26 @@ def shard_documents(shards: DataFrame) -> DataFrame:
     return columns.mapInPandas(unpack, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def find_token(shards: DataFrame, number: int) -> DataFrame:
+    """Where a token occurs: ``doc_id`` and ``place``, the ids before it in its document.
+
+    Shards without it are told by their counts alone; in the others each occurrence is
+    followed up through the planes, and no shard is unpacked.
+    """
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                matrix = WaveletMatrix(row.n, list(row.planes), list(row.zeros), list(row.counts))
+                places = np.array([matrix.find(number, turn) for turn in range(matrix.count(number))], np.int64)
+                stops = np.cumsum(row.lengths)
+                owner = np.searchsorted(stops, places, side="right")
+                ids = pd.array(row.doc_ids, dtype="Int64")[owner]
+                yield pd.DataFrame({"doc_id": ids, "place": places - (stops - row.lengths)[owner]})
+
+    return shards.select("doc_ids", "lengths", "n", "planes", "zeros", "counts").mapInPandas(search, "doc_id long, place long")
+
+
 def token_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files, read them back and report where each document lies."""
     folder = shared_dir(spark, "token-shards")
