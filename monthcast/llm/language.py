@@ -183,7 +183,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*names, predict("text").alias("_found")).select(*names, "_found.lang_pred", "_found.score")
+    found = docs.select(F.struct(*names).alias("doc"), predict("text").alias("found"))
+    return found.select("doc.*", "found.lang_pred", "found.score")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -200,7 +201,11 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose language the model recognises with at least ``least_score``."""
+    """The rows of ``docs`` whose language the model recognises with at least ``least_score``.
+
+    Null texts and those without letters go. Repeated rows stay, as do all columns,
+    whatever their names.
+    """
     model = train(docs.where(~held_out(F.col("doc_id"))))
     named = with_language(docs.select(F.struct(*docs.columns).alias("_doc"), "text"), model)
     return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("_doc.*")

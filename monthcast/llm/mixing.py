@@ -34,10 +34,12 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, budget: float = BUDGET, mo
     before = rising.rowsBetween(Window.unboundedPreceding, -1)
     left = F.sum("source_size").over(everything) * budget - F.coalesce(F.sum("_most").over(before), F.lit(0.0))
     shared = F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0))
-    level = F.min(F.when(F.col("_level") < F.col("_full_at"), F.struct("_full_at", "source", "_level"))).over(everything)
+    # The first source that doesn't reach its limit sets the level for itself and all that follow.
+    every = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    level = F.first(F.when(F.col("_level") < F.col("_full_at"), F.col("_level")), ignorenulls=True).over(every)
     return weighed.withColumn("_level", left / shared).select(
         "source", "source_size",
-        F.least("_most", F.coalesce(level["_level"] * F.col("_weight"), F.col("_most"))).alias("target"),
+        F.least("_most", F.coalesce(level * F.col("_weight"), F.col("_most"))).alias("target"),
     )
 
 
@@ -83,9 +85,14 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET, most: float = MOST_COPIES) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it; a row it doesn't take is missing."""
-    copies = stored(repetitions(docs, weights, budget, most).select("doc_id", "source", "copies").distinct(), "mix-copies")
-    drawn = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    """``docs`` with each row as often as the mix takes it; a row it doesn't take is missing.
+
+    Null texts have no words, and stay once or twice as chance has it; rows that share
+    an id and a source share their number of copies. All columns are kept as they are.
+    """
+    key = F.struct("doc_id", "source").alias("key")
+    copies = stored(repetitions(docs, weights, budget, most).select(key, "copies").distinct(), "mix-copies")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("key.doc_id")) & F.col("doc.source").eqNullSafe(F.col("key.source"))
     times = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return docs.join(drawn, same).withColumn("_copy", times).select(*docs.columns)
+    return rows.join(copies, same).select("doc", times).select("doc.*")

@@ -225,7 +225,12 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Null and empty texts, rows without an id and rows that share one all stay, as an
+    id can't tell these apart. All columns are kept as they are.
+    """
     groups = near_duplicates(docs.select("doc_id", "text"), width, percent)
-    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "near-dropped")
+    rows = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("kept").alias("kept"))
+    dropped = stored(rows.where("rows = 1 and not kept").select("doc_id"), "near-dropped")
     return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
