@@ -28,7 +28,8 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return word_tokens.tokenize_documents(docs, word_tokens.tokenizer_file("word_bpe_49k.json"))
 
 
-#: Each stage gets what the one before it kept, written and read again.
+#: Each stage gets what the one before it kept, written and read again. All but the last keep
+#: every column as it is; what each does with null texts and repeated rows stands in its operator.
 STAGES = [
     ("language", known_language),
     ("exact duplicates", without_copies),
