@@ -35,17 +35,26 @@ class PieceTable:
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
 
-    def ids_of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, given as lists of pieces, and the number of ids of each text."""
-        if len(self.place) > MOST_PIECES:
-            self._clear()
-        pieces = [piece for text in texts for piece in text]
+    def places(self, pieces: list[str]) -> np.ndarray:
+        """Where each piece stands in the table; new ones are encoded first."""
         new = set(pieces).difference(self.place)
         if new:
             self._learn(list(new))
-        places = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+        return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+
+    def joined(self, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of texts whose pieces stand at ``places``, and the number of ids of each text."""
         lengths = self.lengths[places]
         before = np.concatenate([[0], np.cumsum(lengths)])
         where = np.repeat(self.starts[places] - before[:-1], lengths) + np.arange(before[-1])
-        edges = np.cumsum([0, *map(len, texts)])
-        return self.ids[where], np.diff(before[edges])
+        return self.ids[where], np.diff(before[np.concatenate([[0], np.cumsum(sizes)])])
+
+    def make_room(self) -> None:
+        if len(self.place) > MOST_PIECES:
+            self._clear()
+
+    def ids_of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, given as lists of pieces, and the number of ids of each text."""
+        self.make_room()
+        places = self.places([piece for text in texts for piece in text])
+        return self.joined(places, np.fromiter(map(len, texts), np.int64, len(texts)))

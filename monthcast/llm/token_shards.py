@@ -19,12 +19,14 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from monthcast.llm.byte_tokens import byte_encoder, words_between_spaces
+from monthcast.llm.byte_tokens import byte_encoder
 from monthcast.llm.pieces import PieceTable
 from monthcast.llm.storage import bound_batches, read_table, text_or_empty
 from monthcast.llm.word_tokens import tokenizer_file
@@ -33,7 +35,7 @@ from monthcast.session import shared_dir, ship_package
 #: Ids after which a shard ends with the current document.
 SHARD_IDS = 1 << 20
 #: Characters of text for each task that writes shards.
-TASK_CHARACTERS = 1 << 26
+TASK_CHARACTERS = 1 << 24
 #: Bytes of a plane between two stored counts of ones.
 BLOCK = 64
 SHARD_SCHEMA = (
@@ -140,10 +142,26 @@ class WaveletMatrix:
         return place
 
 
-def space_pieces(text: str) -> list[str]:
-    """The text in pieces that are encoded alone as they are within it; each but the first starts with its space."""
-    first, *rest = words_between_spaces(text)
-    return [first, *[" " + piece for piece in rest]]
+#: Texts with other white space beside a space, which can't be cut at every space.
+ODD_SPACES = r"^ |  |[\s\pZ\x0B\x1C-\x1F\x{85}] [\s\pZ\x0B\x1C-\x1F\x{85}]| $"
+
+
+def encode_texts(table: PieceTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the texts in one array and the number of ids of each text.
+
+    A text is cut before every space, where no token crosses; the few that don't
+    allow it are pieces of their own. Only the distinct words of a batch are looked up.
+    """
+    table.make_room()
+    whole = pc.match_substring_regex(texts, ODD_SPACES)
+    cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    words = cut.flatten().dictionary_encode()
+    sizes = pc.list_value_length(cut).to_numpy()
+    spaced = pc.binary_join_element_wise("", words.dictionary, " ")
+    places = table.places(spaced.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+    first = pc.if_else(whole, texts, pc.list_element(cut, 0))
+    places[np.cumsum(sizes) - sizes] = table.places(first.to_pylist())
+    return table.joined(places, sizes)
 
 
 @lru_cache(maxsize=2)
@@ -157,7 +175,7 @@ def _pieces(definition: str) -> PieceTable:
     plain = byte_encoder(definition)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        marked = {k: piece for k, piece in enumerate(pieces) if special.search(piece)}
+        marked = {k: piece for k, piece in enumerate(pieces) if special.search(piece)} if special.search("".join(pieces)) else {}
         ids, lengths = plain([piece if k not in marked else "" for k, piece in enumerate(pieces)] if marked else pieces)
         if marked:
             found = [library.encode(piece, add_special_tokens=False).ids for piece in marked.values()]
@@ -195,7 +213,7 @@ def write_shards(docs: DataFrame, path: str, folder: str, end_id: int) -> None:
             return pd.DataFrame([row], columns=["part", "turn", "before", "doc_ids", "lengths", "n", "planes", "zeros", "counts"])
 
         for batch in batches:
-            found, counts = table.ids_of([space_pieces(t) for t in batch["text"]])
+            found, counts = encode_texts(table, pa.array(batch["text"], pa.string()))
             found = np.insert(found, np.cumsum(counts), end_id)
             counts = counts + 1
             stops = np.cumsum(counts)
