@@ -3,27 +3,35 @@
 Model: phi(B) PHI(B^s) (1-B)^d (1-B^s)^D y[t] = c + theta(B) THETA(B^s) e[t].
 
 The differenced series w (the first d + D*s rows are left out) is an ARMA
-process with mean c / ar(1).  Its exact likelihood is evaluated through the
-Toeplitz covariance of the process and a Cholesky factorisation; for the
-series lengths of a monthly panel (a few hundred points at most) this is fast
-in LAPACK and, unlike a hand-written state-space filter in Python, needs no
-per-time-step interpreter loop.  Several parameter vectors are evaluated in
-one batched call, which is how the finite-difference gradients are formed.
+process with mean c / ar(1).  Its exact likelihood follows from the one-step
+errors that the autocovariances of the process give; for the
+series lengths of a monthly panel (a few hundred points at most) this is fast,
+as the parameter vectors of many series and specifications are evaluated in one
+batched call.
 
 AR and MA parts are kept stationary and invertible by mapping unconstrained
 numbers to partial autocorrelations in (-1, 1) and running the Levinson
-recursion (Monahan 1984; Jones 1980).  sigma^2 is concentrated out of the
-likelihood during the search and reported as its closed-form estimate.
+recursion (Monahan 1984; Jones 1980).  sigma^2, the constant and the coefficients
+of regressors are concentrated out of the likelihood: the search is over AR and
+MA parts alone.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from monthcast.functions.search import minimise
+
 LOG2PI = math.log(2.0 * math.pi)
+#: Points among which searches start, how far they spread, and how far starts of one problem lie apart.
+DRAWN, SPREAD, APART = 60, 1.3, 0.9
+#: Free first parameters of the AR and MA parts in the corners.
+CORNERS = ((2.0, 2.0), (-2.0, -2.0), (2.0, -2.0), (-2.0, 2.0))
+#: Searches of a likelihood that can have several maxima, and the most steps of each.
+STARTS, MAXITER = 8, 200
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,11 @@ class Spec:
     def k_params(self) -> int:
         return int(self.trend) + self.k_arma + 1
 
+    @property
+    def mixed(self) -> bool:
+        """Whether AR and MA terms of the same kind can stand in for each other."""
+        return (self.p > 0 and self.q > 0) or (self.P > 0 and self.Q > 0)
+
     @property
     def burn(self) -> int:
         return self.d + self.D * self.s
@@ -205,46 +218,25 @@ def arma_acov(a: np.ndarray, b: np.ndarray, nlags: int) -> np.ndarray:
     return gamma[:, :nlags]
 
 
-def _toeplitz(gamma: np.ndarray, n: int) -> np.ndarray:
-    idx = np.abs(np.arange(n)[:, None] - np.arange(n)[None, :])
-    return gamma[:, idx]
-
-
-def _chol(G: np.ndarray):
-    """Batched Cholesky; rows that fail get None-like NaN factors."""
-    try:
-        return np.linalg.cholesky(G), np.ones(G.shape[0], dtype=bool)
-    except np.linalg.LinAlgError:
-        out = np.full_like(G, np.nan)
-        ok = np.zeros(G.shape[0], dtype=bool)
-        for i in range(G.shape[0]):
-            try:
-                out[i] = np.linalg.cholesky(G[i])
-                ok[i] = True
-            except np.linalg.LinAlgError:
-                pass
-        return out, ok
-
-
 def innovations(gamma: np.ndarray, z: np.ndarray):
     """Durbin-Levinson recursion on autocovariances: one-step errors e and variances v.
 
-    gamma is (B, n) and z is (B, n); returns (e, v), both (B, n), with
-    v[t] the variance of z[t] given z[0..t-1] (unit innovation scale).  The
-    exact Gaussian likelihood is sum of log v + e^2 / v; this is the O(n^2)
-    equivalent of a Cholesky factorisation of the Toeplitz covariance.
+    gamma is (B, n); z is (B, n), or (B, r, n) for r series with the same
+    autocovariances.  Returns e, shaped like z, and v (B, n), the variance of
+    z[t] given z[0..t-1] (unit innovation scale).  The exact Gaussian likelihood
+    is sum of log v + e^2 / v; this is the O(n^2) equivalent of a Cholesky
+    factorisation of the Toeplitz covariance.
     """
-    B, n = z.shape
     e = np.empty_like(z)
-    v = np.empty_like(z)
-    e[:, 0] = z[:, 0]
+    v = np.empty_like(gamma)
+    e[..., 0] = z[..., 0]
     v[:, 0] = gamma[:, 0]
-    phi = np.zeros((B, 0))
-    for t in range(1, n):
+    phi = np.zeros((len(gamma), 0))
+    for t in range(1, z.shape[-1]):
         a = (gamma[:, t] - np.einsum("bj,bj->b", phi, gamma[:, t - 1 : 0 : -1])) / v[:, t - 1]
         phi = np.concatenate([phi - a[:, None] * phi[:, ::-1], a[:, None]], axis=1)
         v[:, t] = v[:, t - 1] * (1.0 - a * a)
-        e[:, t] = z[:, t] - np.einsum("bj,bj->b", phi, z[:, t - 1 :: -1])
+        e[..., t] = z[..., t] - np.einsum("bj,b...j->b...", phi, z[..., t - 1 :: -1])
     return e, v
 
 
@@ -272,31 +264,6 @@ def diff_weights(d: int, D: int, s: int) -> np.ndarray:
 # ---------------------------------------------------------------- likelihood
 
 
-def profile_loglik(spec: Spec, w: np.ndarray, theta: np.ndarray, X: np.ndarray | None = None):
-    """Concentrated log-likelihood for constrained rows theta (B, k-1) -> (ll, sigma2).
-
-    ``X`` holds differenced regressors (n, r); their coefficients are the last
-    r entries of each theta row.
-    """
-    n = len(w)
-    nx = 0 if X is None else X.shape[1]
-    arma = theta[:, : theta.shape[1] - nx] if nx else theta
-    a, b, mean = expand(spec, arma)
-    gamma = arma_acov(a, b, n)
-    z = w[None, :] - mean[:, None]
-    if nx:
-        z = z - theta[:, -nx:] @ X.T
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        e, v = innovations(gamma, z)
-        ok = np.all(v > 0, axis=1) & np.all(np.isfinite(e), axis=1)
-        quad = np.sum(e * e / v, axis=1)
-        logdet = np.sum(np.log(np.where(v > 0, v, 1.0)), axis=1)
-        s2 = quad / n
-        ll = -0.5 * n * (LOG2PI + np.log(s2) + 1.0) - 0.5 * logdet
-    ll = np.where(ok & np.isfinite(ll), ll, -np.inf)
-    return ll, np.where(ok, s2, np.nan)
-
-
 def obs_loglik(spec: Spec, w: np.ndarray, theta_full: np.ndarray, X: np.ndarray | None = None):
     """Per-observation log-likelihood (B, n) for constrained rows including sigma2 last."""
     nx = 0 if X is None else X.shape[1]
@@ -314,57 +281,7 @@ def obs_loglik(spec: Spec, w: np.ndarray, theta_full: np.ndarray, X: np.ndarray
         return -0.5 * (LOG2PI + np.log(s2) + e * e / s2)
 
 
-# ---------------------------------------------------------------- optimiser
-
-
-def _minimise(f, x0: np.ndarray, maxiter: int, h: float = 1e-5):
-    """BFGS on a batched objective f((B, k)) -> (B,), with central-difference gradients."""
-    k = len(x0)
-    eye = np.eye(k)
-
-    def fg(x):
-        pts = np.concatenate([x[None, :], x[None, :] + h * eye, x[None, :] - h * eye])
-        vals = f(pts)
-        with np.errstate(invalid="ignore"):
-            g = (vals[1 : k + 1] - vals[k + 1 :]) / (2 * h)
-        return vals[0], g
-
-    x = np.array(x0, dtype=float)
-    fx, g = fg(x)
-    if not np.isfinite(fx):
-        return x, fx, False
-    H = eye.copy()
-    steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-4])
-    converged = False
-    for _ in range(maxiter):
-        if not np.all(np.isfinite(g)):
-            break
-        direction = -H @ g
-        slope = g @ direction
-        if slope >= 0:
-            H = eye.copy()
-            direction = -g
-            slope = -(g @ g)
-        trial = x[None, :] + steps[:, None] * direction[None, :]
-        vals = f(trial)
-        armijo = vals <= fx + 1e-4 * steps * slope
-        if not armijo.any():
-            break
-        j = int(np.argmax(armijo))
-        xn, fn = trial[j], vals[j]
-        fn, gn = fg(xn)
-        s_vec, y_vec = xn - x, gn - g
-        sy = s_vec @ y_vec
-        if sy > 1e-12:
-            rho = 1.0 / sy
-            V = eye - rho * np.outer(s_vec, y_vec)
-            H = V @ H @ V.T + rho * np.outer(s_vec, s_vec)
-        done = abs(fx - fn) <= 1e-10 * (1.0 + abs(fx)) and np.max(np.abs(gn)) < 1e-4
-        x, fx, g = xn, fn, gn
-        if done or np.max(np.abs(g)) < 1e-7:
-            converged = True
-            break
-    return x, fx, converged
+# ---------------------------------------------------------------- fits
 
 
 @dataclass
@@ -386,62 +303,6 @@ class Fit:
         return None if self.loglik is None else 2 * self.spec.k_params * math.log(math.log(self.nobs)) - 2 * self.loglik
 
 
-def fit(y: np.ndarray, spec: Spec, maxiter: int = 50, X: np.ndarray | None = None) -> Fit:
-    """Maximum-likelihood fit of one series; never raises for bad data."""
-    y = np.asarray(y, dtype=float)
-    w = difference(y, spec.d, spec.D, spec.s)
-    nx = 0 if X is None else X.shape[1]
-    Xw = None
-    if nx:
-        Xw = np.column_stack([difference(X[:, j], spec.d, spec.D, spec.s) for j in range(nx)])
-    nobs = len(w)
-    k = spec.k_params + nx
-    if nobs <= k:
-        return Fit(spec, None, None, max(nobs, 0), "too_short")
-    if not np.all(np.isfinite(w)) or (Xw is not None and not np.all(np.isfinite(Xw))):
-        return Fit(spec, None, None, nobs, "failed")
-    try:
-        x0 = np.zeros(k - 1)
-        if spec.trend:
-            x0[0] = float(np.mean(w)) if not nx else 0.0
-        if nx:
-            beta0, *_ = np.linalg.lstsq(Xw, w - (np.mean(w) if spec.trend else 0.0), rcond=None)
-            x0[-nx:] = beta0
-        scale = float(np.std(w)) or 1.0
-
-        def objective(xs):
-            ll, _ = profile_loglik(spec, w / scale, constrain_x(xs), Xw / scale if nx else None)
-            return -ll / nobs
-
-        def constrain_x(xs):
-            out = xs.copy()
-            out[:, : k - 1 - nx] = constrain(spec, xs[:, : k - 1 - nx])
-            return out
-
-        x0s = x0.copy()
-        if spec.trend:
-            x0s[0] = x0[0] / scale
-        if len(x0s):
-            xb, fx, conv = _minimise(objective, x0s, maxiter)
-        else:
-            xb, fx, conv = x0s, float(objective(x0s[None, :])[0]), True
-        if not np.isfinite(fx):
-            return Fit(spec, None, None, nobs, "failed")
-        theta = constrain_x(xb[None, :])
-        ll, s2 = profile_loglik(spec, w / scale, theta, Xw / scale if nx else None)
-        theta = theta[0].copy()
-        if spec.trend:
-            theta[0] *= scale
-        loglik = float(ll[0]) - nobs * math.log(scale)
-        sigma2 = float(s2[0]) * scale * scale
-        params = np.concatenate([theta, [sigma2]])
-        if not np.all(np.isfinite(params)) or not math.isfinite(loglik):
-            return Fit(spec, None, None, nobs, "failed")
-        return Fit(spec, params, loglik, nobs, "ok", conv)
-    except (np.linalg.LinAlgError, FloatingPointError, ValueError, ZeroDivisionError):
-        return Fit(spec, None, None, nobs, "failed")
-
-
 def opg_std_errors(y: np.ndarray, spec: Spec, params: np.ndarray, X: np.ndarray | None = None, h: float = 1e-6):
     """Standard errors from the outer product of per-observation score vectors."""
     w = difference(y, spec.d, spec.D, spec.s)
@@ -522,161 +383,173 @@ def forecast(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
 # ------------------------------------------------------- many models at once
 
 
-def _group_loglik(groups) -> list:
-    """Concentrated log-likelihoods of several (series, specification) groups in one pass.
+@dataclass
+class _Problem:
+    """A series to fit, scaled to unit size, with the columns whose coefficients follow from the rest."""
+
+    spec: Spec
+    rows: np.ndarray  # the differenced series, then its regressors and a constant if there is a trend
+    sizes: np.ndarray  # what each of these was divided by
+
+    @property
+    def k(self) -> int:
+        return self.spec.k_arma
+
 
-    ``groups`` is a list of (spec, constrained rows without sigma2, w).  AR and
-    MA polynomials are zero-padded to a common order (which leaves each
-    process unchanged) and series are zero-padded after their end (which
-    cannot change earlier one-step errors), so all rows share one
-    autocovariance and one innovations pass; each row is scored on its own
-    length only.
+def _problem(y, spec: Spec, X=None) -> _Problem | Fit:
+    """The problem to solve, or the result for a series that can't be fitted."""
+    w = difference(y, spec.d, spec.D, spec.s)
+    columns = [] if X is None else [difference(x, spec.d, spec.D, spec.s) for x in np.asarray(X, dtype=float).T]
+    if len(w) <= spec.k_params + len(columns):
+        return Fit(spec, None, None, len(w), "too_short")
+    rows = np.array([w, *columns, *([np.ones(len(w))] if spec.trend else [])])
+    if not np.all(np.isfinite(rows)):
+        return Fit(spec, None, None, len(w), "failed")
+    sizes = np.sqrt(np.mean(rows**2, axis=1))
+    sizes[0] = np.std(w)
+    sizes[~(sizes > 0)] = 1.0
+    return _Problem(replace(spec, trend=False), rows / sizes[:, None], sizes)
+
+
+def _score(groups: list) -> list:
+    """Log-likelihood, variance and coefficients for many parameter rows of many problems in one pass.
+
+    ``groups`` is a list of (problem, parameter rows of its ARMA part).  Given these,
+    the best coefficients of regressors and constant are those of least squares
+    between one-step errors, so the search never sees them.  AR and MA polynomials
+    are zero-padded to a common order and series after their end, which changes no
+    earlier error; each row is scored on its own length.
     """
-    parts = [expand(spec, th) for spec, th, _ in groups]
-    sizes = [th.shape[0] for _, th, _ in groups]
-    total = sum(sizes)
-    pmax = max([a.shape[1] for a, _, _ in parts] + [0])
-    qmax = max([b.shape[1] for _, b, _ in parts] + [0])
-    nmax = max(len(w) for _, _, w in groups)
-    A = np.zeros((total, pmax))
-    Bm = np.zeros((total, qmax))
-    Z = np.zeros((total, nmax))
-    mask = np.zeros((total, nmax), dtype=bool)
-    lengths = np.zeros(total)
+    parts = [expand(p.spec, constrain(p.spec, x))[:2] for p, x in groups]
+    counts = [len(x) for _, x in groups]
+    total, n = sum(counts), max(p.rows.shape[1] for p, _ in groups)
+    A = np.zeros((total, max(a.shape[1] for a, _ in parts)))
+    M = np.zeros((total, max(b.shape[1] for _, b in parts)))
+    Z = np.zeros((total, max(len(p.rows) for p, _ in groups), n))
+    lengths = np.repeat([p.rows.shape[1] for p, _ in groups], counts)
     i = 0
-    for (a, b, mean), size, (_, _, w) in zip(parts, sizes, groups):
-        A[i : i + size, : a.shape[1]] = a
-        Bm[i : i + size, : b.shape[1]] = b
-        Z[i : i + size, : len(w)] = w[None, :] - mean[:, None]
-        mask[i : i + size, : len(w)] = True
-        lengths[i : i + size] = len(w)
-        i += size
-    gamma = arma_acov(A, Bm, nmax)
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        e, v = innovations(gamma, Z)
-        good = np.where(mask, (v > 0) & np.isfinite(e), True)
-        ok = np.all(good, axis=1)
-        vv = np.where(mask & (v > 0), v, 1.0)
-        quad = np.sum(np.where(mask, e * e / vv, 0.0), axis=1)
-        logdet = np.sum(np.log(vv), axis=1)
-        s2 = quad / lengths
-        ll = -0.5 * lengths * (LOG2PI + np.log(s2) + 1.0) - 0.5 * logdet
-    ll = np.where(ok & np.isfinite(ll), ll, -np.inf)
-    s2 = np.where(ok, s2, np.nan)
-    out, i = [], 0
-    for size in sizes:
-        out.append((ll[i : i + size], s2[i : i + size]))
-        i += size
-    return out
+    for (a, b), (p, x) in zip(parts, groups):
+        A[i : i + len(x), : a.shape[1]] = a
+        M[i : i + len(x), : b.shape[1]] = b
+        Z[i : i + len(x), : len(p.rows), : p.rows.shape[1]] = p.rows
+        i += len(x)
+    inside = np.arange(n) < lengths[:, None]
+    with np.errstate(all="ignore"):
+        # Far-out trial points give variances that are no longer positive; they score minus infinity.
+        e, v = innovations(arma_acov(A, M, n), Z)
+        good = np.all(np.where(inside, (v > 0) & np.isfinite(e[:, 0]), True), axis=1)
+        v = np.where(inside & (v > 0), v, 1.0)
+        e = np.where(inside[:, None] & np.isfinite(e), e, 0.0) / np.sqrt(v)[:, None]
+        others = e[:, 1:]
+        products = np.linalg.pinv(others @ others.transpose(0, 2, 1), rcond=1e-10, hermitian=True)
+        beta = np.einsum("bij,bjn,bn->bi", products, others, e[:, 0], optimize=True)
+        rest = e[:, 0] - np.einsum("br,brn->bn", beta, others)
+        s2 = np.sum(rest**2, axis=1) / lengths
+        ll = -0.5 * lengths * (LOG2PI + np.log(s2) + 1.0) - 0.5 * np.sum(np.log(v), axis=1)
+    ll = np.where(good & np.isfinite(ll), ll, -np.inf)
+    stops = np.cumsum(counts)
+    return [(ll[j - c : j], s2[j - c : j], beta[j - c : j]) for j, c in zip(stops, counts)]
+
+
+def _starts(problems: list[_Problem], number: int) -> list:
+    """(problem number, starting point) for every search.
+
+    Half of a mixed problem's starts are corners, where AR and MA parts are both
+    strong: maxima at the edge of the region lie there, among poor surroundings.  The
+    others are the best of many drawn points that lie apart.
+    """
+    drawn = np.random.default_rng(5).normal(scale=SPREAD, size=(DRAWN, max(p.k for p in problems)))
+    grids = [np.concatenate([np.zeros((1, p.k)), drawn[: DRAWN if p.spec.mixed else DRAWN // 4, : p.k]]) for p in problems]
+    chosen = []
+    for i, (grid, (ll, _, _)) in enumerate(zip(grids, _score(list(zip(problems, grids))))):
+        spec, places, taken = problems[i].spec, np.tanh(grid), []
+        if spec.mixed and number > 1:
+            for ar, ma in CORNERS[: number // 2]:
+                x = np.zeros(spec.k_arma)
+                x[[at for at, m in ((0, spec.p), (spec.p + spec.q, spec.P)) if m]] = ar
+                x[[at for at, m in ((spec.p, spec.q), (spec.p + spec.q + spec.P, spec.Q)) if m]] = ma
+                chosen.append((i, x))
+        for j in np.argsort(-ll, kind="stable"):
+            if all(np.max(np.abs(places[j] - places[t])) > APART for t in taken):
+                taken.append(j)
+                if len(taken) == (number - number // 2 if spec.mixed else 1):
+                    break
+        chosen += [(i, grid[j]) for j in taken]
+    return chosen
+
+
+def _result(p: _Problem, spec: Spec, x: np.ndarray, ll: float, s2: float, beta: np.ndarray, converged: bool) -> Fit:
+    """The fit in the units of the series; regressors' coefficients stand before the variance."""
+    nobs, scale = p.rows.shape[1], p.sizes[0]
+    arma = constrain(p.spec, x[None])[0]
+    beta = beta[: len(p.rows) - 1] * scale / p.sizes[1:]
+    intercept = []
+    if spec.trend:
+        a, _, _ = expand(p.spec, arma[None])
+        intercept, beta = [beta[-1] * (1.0 - a.sum())], beta[:-1]
+    params = np.concatenate([intercept, arma, beta, [s2 * scale * scale]])
+    loglik = float(ll) - nobs * math.log(scale)
+    if not converged or not np.all(np.isfinite(params)) or not math.isfinite(loglik):
+        return Fit(spec, None, None, nobs, "failed")
+    return Fit(spec, params, loglik, nobs, "ok", True)
+
 
+def fit_problems(problems: list, maxiter: int = MAXITER, starts: int = STARTS) -> list[Fit]:
+    """Maximum-likelihood fits of many (series, specification[, regressors]) problems, in order.
+
+    A likelihood with AR and MA terms of one kind can have several maxima; such a
+    problem is searched from the best ``starts`` of many points, and the highest
+    maximum counts.  Others start at the best point alone.  A search that reaches no
+    maximum in ``maxiter`` steps has failed.
+    """
+    made = [_problem(*problem) for problem in problems]
+    results = [p if isinstance(p, Fit) else Fit(problem[1], None, None, p.rows.shape[1], "failed") for p, problem in zip(made, problems)]
+    live = [i for i, p in enumerate(made) if isinstance(p, _Problem)]
+    if not live:
+        return results
+    at = _starts([made[i] for i in live], starts)
+
+    def evaluate(points: list) -> list:
+        groups = [(made[live[at[k][0]]], x) for k, x in points]
+        return [-ll / p.rows.shape[1] for (p, _), (ll, _, _) in zip(groups, _score(groups))]
+
+    best: dict = {}
+    for (i, _), found in zip(at, minimise(evaluate, [start for _, start in at], maxiter)):
+        if np.isfinite(found.value) and (i not in best or found.value < best[i].value):
+            best[i] = found
+    scored = _score([(made[live[i]], found.x[None]) for i, found in best.items()]) if best else []
+    for (i, found), (ll, s2, beta) in zip(best.items(), scored):
+        number = live[i]
+        results[number] = _result(made[number], problems[number][1], found.x, ll[0], s2[0], beta[0], found.converged)
+    return results
 
-def fit_many(y: np.ndarray, specs: list, maxiter: int = 50, h: float = 1e-5) -> list:
-    """Fit several specifications to one series together; see :func:`fit_problems`."""
-    return fit_problems([(y, spec) for spec in specs], maxiter=maxiter, h=h)
 
+def fit(y: np.ndarray, spec: Spec, maxiter: int = MAXITER, X: np.ndarray | None = None) -> Fit:
+    """Maximum-likelihood fit of one series, with regressors in the columns of ``X`` if given."""
+    return fit_problems([(y, spec, X)], maxiter)[0]
 
-def fit_problems(problems: list, maxiter: int = 50, h: float = 1e-5) -> list:
-    """Fit many (series, specification) problems, optimising them in lock-step.
 
-    Each problem runs its own BFGS (the same rules as :func:`fit`); every
-    iteration evaluates the line-search points and gradient stencils of all
-    still-active problems in one batched likelihood pass, so the interpreter
-    cost per iteration is shared by all of them.  Returns one :class:`Fit`
-    per problem, in order.
+def fit_all(problems: list, maxiter: int = MAXITER, starts: int = STARTS, chunk: int = 128) -> list[Fit]:
+    """Fit (series, specification[, regressors]) problems in lock-step chunks of similar order.
+
+    Where one problem breaks a chunk, its problems are fitted alone and that one fails.
     """
-    results: list = [None] * len(problems)
-    steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-4])
-    live = []
-    for idx, (y, spec) in enumerate(problems):
-        y = np.asarray(y, dtype=float)
-        w = difference(y, spec.d, spec.D, spec.s)
-        nobs = len(w)
-        if nobs <= spec.k_params:
-            results[idx] = Fit(spec, None, None, max(nobs, 0), "too_short")
-            continue
-        if not np.all(np.isfinite(w)):
-            results[idx] = Fit(spec, None, None, nobs, "failed")
-            continue
-        scale = float(np.std(w)) or 1.0
-        ws = w / scale
-        x0 = np.zeros(spec.k_params - 1)
-        if spec.trend:
-            x0[0] = float(np.mean(ws))
-        live.append({"idx": idx, "spec": spec, "w": ws, "scale": scale, "nobs": nobs, "x": x0, "k": len(x0),
-                     "H": np.eye(len(x0)), "conv": False})
-
-    def evaluate(requests):
-        groups = [(st["spec"], constrain(st["spec"], pts), st["w"]) for st, pts in requests]
-        return [ll for ll, _ in _group_loglik(groups)] if groups else []
-
-    def stencil(x):
-        k = len(x)
-        eye = np.eye(k)
-        return np.concatenate([x[None, :], x[None, :] + h * eye, x[None, :] - h * eye])
-
-    for st, v in zip(live, evaluate([(st, stencil(st["x"])) for st in live])):
-        f = -v / st["nobs"]
-        st["f"] = f[0]
-        with np.errstate(invalid="ignore"):
-            # A stencil point outside the likelihood's domain gives a non-finite gradient; such fits stop.
-            st["g"] = (f[1 : st["k"] + 1] - f[st["k"] + 1 :]) / (2 * h)
-    active = [st for st in live if st["k"] > 0 and np.isfinite(st["f"])]
-    for _ in range(maxiter):
-        if not active:
-            break
-        trials = []
-        for st in active:
-            g = st["g"]
-            direction = -st["H"] @ g
-            slope = g @ direction
-            if slope >= 0:
-                st["H"] = np.eye(st["k"])
-                direction, slope = -g, -(g @ g)
-            st["slope"] = slope
-            trials.append((st, st["x"][None, :] + steps[:, None] * direction[None, :]))
-        moved = []
-        for (st, pts), v in zip(trials, evaluate(trials)):
-            f = -v / st["nobs"]
-            armijo = f <= st["f"] + 1e-4 * steps * st["slope"]
-            if not np.all(np.isfinite(st["g"])) or not armijo.any():
-                continue
-            st["xn"] = pts[int(np.argmax(armijo))]
-            moved.append(st)
-        if not moved:
-            break
-        still = []
-        for st, v in zip(moved, evaluate([(st, stencil(st["xn"])) for st in moved])):
-            f = -v / st["nobs"]
-            k = st["k"]
-            with np.errstate(invalid="ignore"):
-                fn, gn = f[0], (f[1 : k + 1] - f[k + 1 :]) / (2 * h)
-            s_vec, y_vec = st["xn"] - st["x"], gn - st["g"]
-            sy = s_vec @ y_vec
-            if sy > 1e-12:
-                rho = 1.0 / sy
-                V = np.eye(k) - rho * np.outer(s_vec, y_vec)
-                st["H"] = V @ st["H"] @ V.T + rho * np.outer(s_vec, s_vec)
-            done = abs(st["f"] - fn) <= 1e-10 * (1.0 + abs(st["f"])) and np.max(np.abs(gn)) < 1e-4
-            st["x"], st["f"], st["g"] = st["xn"], fn, gn
-            if done or np.max(np.abs(gn)) < 1e-7:
-                st["conv"] = True
-            else:
-                still.append(st)
-        active = still
-    finals = [st for st in live if np.isfinite(st["f"])]
-    scored = _group_loglik([(st["spec"], constrain(st["spec"], st["x"][None, :]), st["w"]) for st in finals]) if finals else []
-    for st in live:
-        if not np.isfinite(st["f"]):
-            results[st["idx"]] = Fit(st["spec"], None, None, st["nobs"], "failed")
-    for st, (ll, s2) in zip(finals, scored):
-        spec, scale, nobs = st["spec"], st["scale"], st["nobs"]
-        th = constrain(spec, st["x"][None, :])[0].copy()
-        if spec.trend:
-            th[0] *= scale
-        loglik = float(ll[0]) - nobs * math.log(scale)
-        params = np.concatenate([th, [float(s2[0]) * scale * scale]])
-        if not np.all(np.isfinite(params)) or not math.isfinite(loglik):
-            results[st["idx"]] = Fit(spec, None, None, nobs, "failed")
-        else:
-            results[st["idx"]] = Fit(spec, params, loglik, nobs, "ok", st["conv"])
-    return results
+
+    def fit(part: list) -> list:
+        try:
+            return fit_problems(part, maxiter, starts)
+        except (np.linalg.LinAlgError, FloatingPointError, ValueError, ZeroDivisionError):
+            if len(part) == 1:
+                return [Fit(part[0][1], None, None, len(part[0][0]), "failed")]
+            return [found for problem in part for found in fit([problem])]
+
+    def size(i: int) -> tuple:
+        spec = problems[i][1]
+        return spec.P, spec.Q, spec.p, spec.q, len(problems[i][0])
+
+    order = sorted(range(len(problems)), key=size)
+    found: dict[int, Fit] = {}
+    for i in range(0, len(order), chunk):
+        part = order[i : i + chunk]
+        found.update(zip(part, fit([problems[j] for j in part])))
+    return [found[i] for i in range(len(problems))]

@@ -46,3 +46,9 @@ def split_series(pdf: pd.DataFrame, keys, order: str = "ds"):
     """(key values, rows sorted by time) for each series of a batch."""
     for key, rows in pdf.groupby(list(keys), sort=False):
         yield dict(zip(keys, key if isinstance(key, tuple) else (key,))), rows.sort_values(order)
+
+
+def as_table(rows: list[dict], schema: str) -> pd.DataFrame:
+    """Rows with the columns of ``schema``; a column that a row lacks is null there, whatever its type."""
+    names = [part.split()[0] for part in schema.split(", ")]
+    return pd.DataFrame({name: pd.Series([row.get(name) for row in rows], dtype=object) for name in names})

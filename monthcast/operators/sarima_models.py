@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from monthcast import SERIES_KEYS
 from monthcast.functions import sarima as S
 from monthcast.functions.distributions import Z95, norm_sf
-from monthcast.operators.batching import series_batches, split_series
+from monthcast.functions.sarima import MAXITER, STARTS, fit_all
+from monthcast.operators.batching import as_table, series_batches, split_series
 
 K = SERIES_KEYS
+#: Searches of each likelihood in the grid search, which fits every candidate to every series.
+GRID_STARTS = 4
 KEY_SCHEMA = "country string, market string, product string, unit string"
 
 
@@ -92,27 +95,6 @@ def _model_row(head, spec_id, f: S.Fit) -> dict:
     }
 
 
-def safe_fit(y: np.ndarray, spec: S.Spec, maxiter: int) -> S.Fit:
-    try:
-        if not np.all(np.isfinite(y)):
-            return S.Fit(spec, None, None, len(y), "failed")
-        return S.fit(y, spec, maxiter=maxiter)
-    except Exception:
-        return S.Fit(spec, None, None, len(y), "failed")
-
-
-def fit_all(problems: list, maxiter: int, chunk: int = 512) -> list:
-    """Fit (series, spec) problems in lock-step chunks; a failing chunk falls back to one-by-one fits."""
-    out = []
-    for i in range(0, len(problems), chunk):
-        part = problems[i : i + chunk]
-        try:
-            out.extend(S.fit_problems(part, maxiter=maxiter))
-        except Exception:
-            out.extend(safe_fit(y, spec, maxiter) for y, spec in part)
-    return out
-
-
 def safe_forecast(y: np.ndarray, f: S.Fit, h: int):
     if f.status != "ok" or h <= 0:
         return None, None
@@ -128,7 +110,7 @@ def safe_forecast(y: np.ndarray, f: S.Fit, h: int):
 MODEL_COLUMNS = [c.strip().split(" ")[0] for c in MODEL_SCHEMA.split(",")]
 
 
-def sarima_fit(logs: DataFrame, spec_row: dict, maxiter: int = 50) -> DataFrame:
+def sarima_fit(logs: DataFrame, spec_row: dict, maxiter: int = MAXITER) -> DataFrame:
     """One model row per series: parameters, fit statistics and status."""
     spark = logs.sparkSession
     spec = to_spec(spec_row)
@@ -247,7 +229,7 @@ PROJECTION_SCHEMA = (
 
 
 def holdout_projection(logs: DataFrame, spec_row: dict, train_fraction: float = 0.9, min_months: int = 27,
-                       maxiter: int = 50) -> DataFrame:
+                       maxiter: int = MAXITER) -> DataFrame:
     """Fit on the first floor(f n) months and forecast the rest, per series.
 
     Returns model rows (kind 'model', one per series with its status) and
@@ -309,7 +291,7 @@ def _fold_problems(y: np.ndarray, specs: list, n0: int, steps: int, fixed: bool)
     return out
 
 
-def backtest_batch(series: list, specs: list, n0_of, steps: int, fixed: bool, maxiter: int):
+def backtest_batch(series: list, specs: list, n0_of, steps: int, fixed: bool, maxiter: int, starts: int = STARTS):
     """Fit every fold of every series and model of a batch together.
 
     ``series`` holds (head, y, ds); ``n0_of(n)`` gives the initial size.
@@ -322,7 +304,7 @@ def backtest_batch(series: list, specs: list, n0_of, steps: int, fixed: bool, ma
             continue
         for fold, train, idx, j in _fold_problems(y, specs, n0, steps, fixed):
             jobs.append((head, y, ds, fold, train, idx, j))
-    fits = fit_all([(train, specs[j]) for _, _, _, _, train, _, j in jobs], maxiter)
+    fits = fit_all([(train, specs[j]) for _, _, _, _, train, _, j in jobs], maxiter, starts)
     for (head, y, ds, fold, train, idx, j), f in zip(jobs, fits):
         pred, _ = safe_forecast(train, f, len(idx))
         yield head, y, ds, fold, idx, j, pred
@@ -333,7 +315,7 @@ def _batch_series(pdf: pd.DataFrame):
 
 
 def backtest(logs: DataFrame, spec_row: dict, n0=None, steps: int = 12, fixed_train: bool = True,
-             maxiter: int = 500, n0_from_end: int | None = None) -> DataFrame:
+             maxiter: int = MAXITER, n0_from_end: int | None = None) -> DataFrame:
     """Refit on each fold's training window and forecast its test months.
 
     ``n0`` is a fixed initial size; ``n0_from_end`` sets it per series to
@@ -376,7 +358,7 @@ def distinct_candidates(rows: list[dict]) -> dict[int, int]:
     return same
 
 
-def grid_search(logs: DataFrame, rows: list[dict], n0_from_end: int = 12, steps: int = 12, maxiter: int = 500,
+def grid_search(logs: DataFrame, rows: list[dict], n0_from_end: int = 12, steps: int = 12, maxiter: int = MAXITER,
                 n0: int | None = None) -> DataFrame:
     """Backtest every candidate per series (expanding window) and rank by MAE.
 
@@ -400,7 +382,7 @@ def grid_search(logs: DataFrame, rows: list[dict], n0_from_end: int = 12, steps:
 
         series = [s for s in _batch_series(pdf) if eligible(len(s[1]))]
         errs = {}
-        for head, y, _, _, idx, j, pred in backtest_batch(series, models, n0_of, steps, False, maxiter):
+        for head, y, _, _, idx, j, pred in backtest_batch(series, models, n0_of, steps, False, maxiter, GRID_STARTS):
             key = (tuple(head.values()), distinct[j])
             e, failed = errs.get(key, ([], False))
             if pred is None or not np.all(np.isfinite(pred)):
@@ -432,7 +414,7 @@ def top_models(board: DataFrame, k: int = 5) -> DataFrame:
     return board.where(F.col("rank") <= k).select(*K, "rank", "spec_id", "mae", "n_scored")
 
 
-def refit_best(logs: DataFrame, board: DataFrame, rows: list[dict], maxiter: int = 50) -> DataFrame:
+def refit_best(logs: DataFrame, board: DataFrame, rows: list[dict], maxiter: int = MAXITER) -> DataFrame:
     """Refit each series' winner (rank 1 among non-null MAE) on the whole series."""
     specs = {int(r["spec_id"]): to_spec(r) for r in rows}
     winners = board.where(F.col("mae").isNotNull()).withColumn(
@@ -452,7 +434,7 @@ def refit_best(logs: DataFrame, board: DataFrame, rows: list[dict], maxiter: int
             return pd.DataFrame(columns=cols)
         series, y = _series(series)
         sid = int(win["spec_id"].iloc[0])
-        f = safe_fit(y, specs[sid], maxiter)
+        f = fit_all([(y, specs[sid])], maxiter)[0]
         row = _model_row(_head(series), sid, f)
         row["mae"] = float(win["mae"].iloc[0])
         return pd.DataFrame([{c: row[c] for c in cols}])
@@ -462,39 +444,38 @@ def refit_best(logs: DataFrame, board: DataFrame, rows: list[dict], maxiter: int
     return left.groupBy(*K).cogroup(right.groupBy(*K)).applyInPandas(run, schema)
 
 
-def compare_models(logs: DataFrame, labelled: list[tuple[str, dict]], steps: int = 12, holdout: int = 11,
-                   maxiter: int = 500) -> tuple[DataFrame, DataFrame]:
-    """Backtest named models per series; returns (scores, predictions beside actuals).
+def compared_predictions(logs: DataFrame, models: dict[str, dict], steps: int = 12, holdout: int = 11) -> DataFrame:
+    """Every series' last ``holdout`` months beside the predictions of several models, from the months before.
 
-    Each series is shuffled once and all models are fitted in its batch.
+    A row for each model and month; a series too short to be split has one row for
+    each model, without a month.
     """
-    spark = logs.sparkSession
-    specs = [(label, to_spec(r), None if r["spec_id"] is None else int(r["spec_id"])) for label, r in labelled]
-    schema = f"{KEY_SCHEMA}, model string, spec_id bigint, fold int, ds date, y double, yhat double"
-    cols = [*K, "model", "spec_id", "fold", "ds", "y", "yhat"]
+    schema = f"{KEY_SCHEMA}, model string, ds date, y double, yhat double"
+    labels, specs = list(models), [to_spec(row) for row in models.values()]
 
     def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for head, y, ds, fold, idx, j, pred in backtest_batch(_batch_series(pdf), [sp for _, sp, _ in specs],
-                                                               lambda n: n - holdout, steps, True, maxiter):
-            label, _, sid = specs[j]
-            for i, t in enumerate(idx):
-                rows.append({**head, "model": label, "spec_id": sid, "fold": fold, "ds": ds[t], "y": float(y[t]),
-                             "yhat": None if pred is None else float(pred[i])})
-        return pd.DataFrame(rows, columns=cols)
-
-    preds = series_batches(logs.select(*K, "ds", "y"), K, schema, per_batch, fit_partitions(spark))
-    err = F.when(F.col("yhat").isNotNull(), F.abs(F.col("y") - F.col("yhat")))
-    scores = preds.groupBy(*K, "model", "spec_id").agg(
-        F.avg(err).alias("mae"), F.count(err).cast("int").alias("n_scored")
-    )
+        series = _batch_series(pdf)
+        rows = [{**head, "model": label} for head, y, _ in series if len(y) <= holdout for label in labels]
+        for head, y, ds, _, idx, j, pred in backtest_batch(series, specs, lambda n: n - holdout, steps, True, MAXITER):
+            rows += [
+                {**head, "model": labels[j], "ds": ds[t], "y": float(y[t]), "yhat": None if pred is None else float(pred[i])}
+                for i, t in enumerate(idx)
+            ]
+        return as_table(rows, schema)
+
+    return series_batches(logs.select(*K, "ds", "y"), K, schema, per_batch, fit_partitions(logs.sparkSession))
+
+
+def compare_models(predictions: DataFrame, models: dict[str, dict]) -> tuple[DataFrame, DataFrame]:
+    """Scores per series and model, and the predictions side by side, from :func:`compared_predictions`."""
+    err = F.abs(F.col("y") - F.col("yhat"))
+    scores = predictions.groupBy(*K, "model").agg(F.avg(err).alias("mae"), F.count(err).cast("int").alias("n_scored"))
     rounded = F.floor(F.col("mae") * 1e6 + 0.5) / 1e6
     w = Window.partitionBy(*K).orderBy(rounded.asc_nulls_last(), F.col("model").asc())
-    scores = scores.withColumn("best", (F.row_number().over(w) == 1) & F.col("mae").isNotNull())
-    labels = [label for label, _ in labelled]
-    wide = preds.groupBy(*K, "ds").pivot("model", labels).agg(F.first("yhat"))
-    actual = preds.groupBy(*K, "ds").agg(F.first("y").alias("y"))
-    return scores, actual.join(wide, [*K, "ds"], "left")
+    spec_id = F.coalesce(*[F.when(F.col("model") == label, F.lit(row["spec_id"]).cast("long")) for label, row in models.items()])
+    scores = scores.withColumn("best", (F.row_number().over(w) == 1) & F.col("mae").isNotNull()).withColumn("spec_id", spec_id)
+    side = [F.max(F.when(F.col("model") == label, F.col("yhat"))).alias(label) for label in models]
+    return scores, predictions.where("ds is not null").groupBy(*K, "ds").agg(F.max("y").alias("y"), *side)
 
 
 def select_differencing(logs: DataFrame, s: int = 12) -> DataFrame:
@@ -517,40 +498,38 @@ def select_differencing(logs: DataFrame, s: int = 12) -> DataFrame:
     return _prepared(logs, logs.sparkSession).groupBy(*K).applyInPandas(run, schema)
 
 
-def auto_arima(logs: DataFrame, s: int = 12, maxiter: int = 50) -> DataFrame:
+TRACE_SCHEMA = (
+    f"{KEY_SCHEMA}, step int, p int, d int, q int, sp int, sd int, sq int, s int, trend string, "
+    "aic double, status string, chosen boolean"
+)
+
+
+def trace_rows(head: dict, found, s: int = 12) -> list[dict]:
+    """One row for each candidate that an order search tried, in order; one marked row if nothing could be tried."""
+    if not found.tried:
+        return [{**dict.fromkeys(c.split()[0] for c in TRACE_SCHEMA.split(", ")), **head, "step": 0, "status": "too_short", "chosen": False}]
+    return [
+        {**head, "step": i, "p": spec.p, "d": spec.d, "q": spec.q, "sp": spec.P, "sd": spec.D, "sq": spec.Q, "s": s,
+         "trend": "c" if spec.trend else "n", "aic": fit.aic(), "status": fit.status, "chosen": fit is found.best}
+        for i, (spec, fit) in enumerate(found.tried.items(), 1)
+    ]
+
+
+def auto_arima(logs: DataFrame, s: int = 12) -> DataFrame:
     """Stepwise seasonal ARIMA search by AIC per series, keeping the trace of candidates tried."""
-    from monthcast.functions.selection import choose_d, choose_seasonal_d, stepwise
+    from monthcast.functions.selection import search_orders
 
-    schema = (
-        f"{KEY_SCHEMA}, step int, p int, d int, q int, sp int, sd int, sq int, s int, trend string, "
-        "aic double, status string, chosen boolean"
-    )
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    columns = [c.split()[0] for c in TRACE_SCHEMA.split(", ")]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y = _series(pdf)
-        head = _head(pdf)
-        if len(y) < 2 * s + 2 or not np.all(np.isfinite(y)):
-            blank = {c: None for c in cols}
-            return pd.DataFrame([{**blank, **head, "step": 0, "status": "too_short", "chosen": False}], columns=cols)
-        D = choose_seasonal_d(y, s)
-        z = y
-        for _ in range(D):
-            z = z[s:] - z[:-s]
-        d = choose_d(z)
-        trace, best = stepwise(y, d, D, s, maxiter=maxiter)
-        rows = []
-        for i, t in enumerate(trace):
-            key = (t["p"], t["q"], t["sp"], t["sq"], t["trend"])
-            rows.append({**head, "step": i + 1, "p": t["p"], "d": d, "q": t["q"], "sp": t["sp"], "sd": D,
-                         "sq": t["sq"], "s": s, "trend": "c" if t["trend"] else "n", "aic": t["aic"],
-                         "status": t["status"], "chosen": best is not None and key == best[1]})
-        return pd.DataFrame(rows, columns=cols)
+    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        series = _batch_series(pdf)
+        rows = [row for (head, _, _), found in zip(series, search_orders([y for _, y, _ in series], s)) for row in trace_rows(head, found, s)]
+        return pd.DataFrame(rows, columns=columns)
 
-    return _prepared(logs, logs.sparkSession).groupBy(*K).applyInPandas(run, schema)
+    return series_batches(logs.select(*K, "ds", "y"), K, TRACE_SCHEMA, per_batch, fit_partitions(logs.sparkSession))
 
 
-def exogenous_regression(joined: DataFrame, spec_row: dict, names: list[str], maxiter: int = 50) -> DataFrame:
+def exogenous_regression(joined: DataFrame, spec_row: dict, names: list[str], maxiter: int = MAXITER) -> DataFrame:
     """y = b'x + u with u a seasonal ARIMA, by exact likelihood; a row per series and regressor."""
     spec = to_spec(spec_row)
     schema = f"{KEY_SCHEMA}, regressor string, beta double, std_err double, status string"
@@ -575,10 +554,7 @@ def exogenous_regression(joined: DataFrame, spec_row: dict, names: list[str], ma
             return rows("gaps")
         y = keep["y"].to_numpy(dtype=float)
         X = keep[list(names)].to_numpy(dtype=float)
-        try:
-            f = S.fit(y, spec, maxiter=maxiter, X=X)
-        except Exception:
-            return rows("failed")
+        f = fit_all([(y, spec, X)], maxiter)[0]
         if f.status != "ok":
             return rows(f.status)
         se = S.opg_std_errors(y, spec, f.params, X=X)

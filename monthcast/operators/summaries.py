@@ -215,3 +215,29 @@ def quote_health_report(quotes: DataFrame) -> DataFrame:
         F.col("n_negative").cast("bigint").alias("n_negative"),
         (span - F.col("_months")).cast("bigint").alias("n_missing_months"),
     )
+
+
+def reconcile_markets(prices: DataFrame, markets: DataFrame) -> DataFrame:
+    """One row per market of either table, with its price rows and how many contradict the register.
+
+    Price rows are counted by market, country and month before the join, so a market
+    with very many rows is a few hundred rows there. Markets without an entry in the
+    register have null counts of contradictions, those without prices have zeros.
+    """
+    blank = r"^\s+|\s+$"
+    month = F.trunc(F.col("time").cast("date"), "MM").alias("month")
+    country = F.regexp_replace("country", blank, "").alias("found_in")
+    counted = prices.groupBy("market", country, month).agg(F.count(F.lit(1)).alias("n"))
+    register = markets.select(
+        "market", F.lit(True).alias("listed"), F.regexp_replace("country", blank, "").alias("country"),
+        F.trunc("opened_on", "MM").alias("opened"), F.trunc("closed_on", "MM").alias("closed"),
+    )
+    return counted.join(register, "market", "full").groupBy("market", F.coalesce("listed", F.lit(False)).alias("listed")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.sum(F.when(F.col("found_in") != F.col("country"), F.col("n")).otherwise(0)).alias("wrong"),
+        F.sum(F.when(F.col("month") < F.col("opened"), F.col("n")).otherwise(0)).alias("early"),
+        F.sum(F.when(F.col("month") > F.col("closed"), F.col("n")).otherwise(0)).alias("late"),
+    ).select(
+        "market", "listed", "n_rows", F.when(F.col("listed"), F.col("wrong")).alias("n_wrong_country"),
+        F.when(F.col("listed"), F.col("early")).alias("n_before_opening"), F.when(F.col("listed"), F.col("late")).alias("n_after_closing"),
+    )

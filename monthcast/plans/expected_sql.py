@@ -514,3 +514,14 @@ SELECT country, market, product, unit, CAST(lag AS INTEGER) AS lag, count(ret) A
   CASE WHEN count(ret) >= 3 AND var_pop(dy) FILTER (WHERE ret IS NOT NULL) > 0 AND var_pop(ret) > 0
        THEN corr(dy, ret) END AS corr
 FROM pairs GROUP BY ALL"""
+
+#: Price rows per market against the register.
+RECONCILED_MARKETS_SQL = r"""
+SELECT coalesce(p.market, m.market) AS market, m.market IS NOT NULL AS listed, count(p.market) AS n_rows,
+    CASE WHEN m.market IS NOT NULL THEN count(*) FILTER (
+        regexp_replace(p.country, '^\s+|\s+$', '', 'g') <> regexp_replace(m.country, '^\s+|\s+$', '', 'g')) END AS n_wrong_country,
+    CASE WHEN m.market IS NOT NULL THEN count(*) FILTER (date_trunc('month', p.time) < date_trunc('month', m.opened_on)) END AS n_before_opening,
+    CASE WHEN m.market IS NOT NULL THEN count(*) FILTER (date_trunc('month', p.time) > date_trunc('month', m.closed_on)) END AS n_after_closing
+FROM fuel_prices p FULL JOIN fuel_markets m ON p.market = m.market
+GROUP BY coalesce(p.market, m.market), m.market
+"""

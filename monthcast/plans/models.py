@@ -19,8 +19,8 @@ from monthcast.sources import tables
 
 K = SERIES_KEYS
 ORIGINAL = ((1, 1, 0), (0, 1, 1, 12))
-BACKTESTED = ((1, 1, 1), (1, 1, 0, 12))
-WRITTEN_UP = ((1, 1, 1), (1, 1, 1, 12))
+#: The models that are compared, by label.
+COMPARED = {"m0": ((1, 1, 1), (1, 1, 0, 12)), "m1": ((2, 1, 1), (0, 1, 0, 12)), "m2": ((0, 1, 1), (0, 1, 0, 12))}
 
 
 def _specs(spark: SparkSession, root: str) -> list[dict]:
@@ -67,7 +67,7 @@ def param_grid(spark: SparkSession, root: str) -> DataFrame:
     return series.select(*K, F.explode(cand).alias("c")).select(*K, "c.*")
 
 
-def sarima_fit(spark: SparkSession, root: str, spec_id: int | None = None, maxiter: int = 50,
+def sarima_fit(spark: SparkSession, root: str, spec_id: int | None = None, maxiter: int = M.MAXITER,
                out_dir: str | None = None) -> DataFrame:
     """Fit the chosen specification on each whole log series; writes the model table."""
     rows = _specs(spark, root)
@@ -175,18 +175,13 @@ def refit_best(spark: SparkSession, root: str, out_dir: str | None = None,
     return write_and_read(spark, M.refit_best(log_panel(spark, root), board, rows), "chosen_models", out_dir)
 
 
-def _compared(spark, root):
+def compare_models(spark: SparkSession, root: str, models=COMPARED, out_dir: str | None = None) -> DataFrame:
+    """Scores of several models per series on its last 11 months; the predictions side by side are stored too."""
     rows = _specs(spark, root)
-    labelled = [("m0", _spec(rows, order=ORIGINAL)), ("m1", _spec(rows, order=BACKTESTED)),
-                ("m2", _spec(rows, order=WRITTEN_UP))]
-    return M.compare_models(log_panel(spark, root), labelled)
-
-
-def compare_models(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Scores of three named models per series; the pivoted predictions are written beside."""
-    scores, wide = _compared(spark, root)
-    path = out_dir or shared_dir(spark, "compared_predictions")
-    wide.write.mode("errorifexists").parquet(path)
+    named = {label: _spec(rows, order=order) for label, order in models.items()}
+    predictions = write_and_read(spark, M.compared_predictions(log_panel(spark, root), named), "model_predictions")
+    scores, wide = M.compare_models(predictions, named)
+    wide.write.mode("errorifexists").parquet(out_dir or shared_dir(spark, "compared_predictions"))
     return scores.select(*K, "model", "spec_id", "mae", "n_scored", "best")
 
 

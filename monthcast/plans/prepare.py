@@ -149,6 +149,11 @@ def decompose(spark: SparkSession, root: str) -> DataFrame:
     return stats.decompose(filled_panel(spark, root))
 
 
+def decompose_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Trend, seasonal effect and residual of each series' monthly log returns."""
+    return stats.decompose(return_panel(spark, root), value="dy")
+
+
 def trend(spark: SparkSession, root: str) -> DataFrame:
     return stats.trend(filled_panel(spark, root))
 
@@ -205,6 +210,11 @@ def revision_audit(spark: SparkSession, root: str) -> DataFrame:
     return summaries.revision_audit(tables.read_prices(spark, root))
 
 
+def reconcile_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Price rows per market checked against the market register, and listed markets without prices."""
+    return summaries.reconcile_markets(tables.read_prices(spark, root), tables.read_markets(spark, root))
+
+
 def country_price_index(spark: SparkSession, root: str) -> DataFrame:
     return summaries.country_price_index(price_panel(spark, root))
 

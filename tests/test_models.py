@@ -9,6 +9,7 @@ import pytest
 
 from monthcast.functions import garch, lstm
 from monthcast.functions import sarima as S
+from monthcast.functions.search import minimise
 from monthcast.functions.distributions import norm_ppf
 from monthcast.functions.unitroot import adf, adf_pvalue, kpss
 
@@ -47,14 +48,42 @@ def test_arma_autocovariance_matches_closed_form():
 def test_likelihood_equals_dense_gaussian():
     rng = np.random.default_rng(3)
     w = rng.standard_normal(40)
-    spec = S.Spec(1, 0, 1, 0, 0, 0, 12, False)
-    theta = np.array([[0.5, 0.2]])
-    ll, s2 = S.profile_loglik(spec, w, theta)
-    gam = S.arma_acov(np.array([[0.5]]), np.array([[0.2]]), 40)[0]
-    G = gam[np.abs(np.arange(40)[:, None] - np.arange(40)[None, :])] * s2[0]
+    f = S.fit(w, S.Spec(1, 0, 1, 0, 0, 0, 12, False))
+    phi, theta, s2 = f.params
+    gam = S.arma_acov(np.array([[phi]]), np.array([[theta]]), 40)[0]
+    G = gam[np.abs(np.arange(40)[:, None] - np.arange(40)[None, :])] * s2
     sign, logdet = np.linalg.slogdet(G)
     direct = -0.5 * (40 * math.log(2 * math.pi) + logdet + w @ np.linalg.solve(G, w))
-    assert ll[0] == pytest.approx(direct, rel=1e-10)
+    assert f.loglik == pytest.approx(direct, rel=1e-8)
+
+
+def highest_of_many_searches(y: np.ndarray, spec: S.Spec, searches: int = 30) -> float:
+    """The best likelihood from starts drawn over the whole range of parameters."""
+    draw = np.random.default_rng(8)
+    problem = S._problem(y, spec)
+    evaluate = lambda points: [-ll / problem.rows.shape[1] for ll, _, _ in S._score([(problem, x) for _, x in points])]
+    ends = minimise(evaluate, list(draw.normal(scale=1.5, size=(searches, problem.k))), 80)
+    n = problem.rows.shape[1]
+    return max(-end.value * n for end in ends) - n * math.log(problem.sizes[0])
+
+
+@pytest.mark.parametrize("spec", [S.Spec(1, 1, 1, 1, 1, 0), S.Spec(2, 1, 1, 0, 1, 0), S.Spec(0, 1, 1, 0, 1, 0)])
+def test_no_search_finds_a_higher_likelihood(spec):
+    """On made-up prices whose AR and MA parts nearly cancel, as on real ones."""
+    for seed in range(5):
+        y = simulate_sarima(117, seed=seed)
+        assert S.fit(y, spec).loglik >= highest_of_many_searches(y, spec) - 0.01
+
+
+def test_regressors_are_recovered_whatever_their_scale():
+    draw = np.random.default_rng(2)
+    x = np.cumsum(draw.normal(size=(150, 2)), axis=0)
+    y = simulate_sarima(150, seed=4) + x @ [3.0, -0.5]
+    spec = S.Spec(1, 1, 0, 0, 1, 1, 12)
+    one, other = S.fit(y, spec, X=x), S.fit(y, spec, X=x * [1e-6, 1e5])
+    assert np.allclose(one.params[2:4], [3.0, -0.5], atol=0.4)
+    assert np.allclose(one.params[2:4], other.params[2:4] * [1e-6, 1e5], rtol=1e-4)
+    assert one.loglik == pytest.approx(other.loglik, abs=1e-6)
 
 
 def test_seasonal_model_parameters_are_recovered():
@@ -143,7 +172,7 @@ def test_garch_recovers_persistence():
     for t in range(n):
         r[t] = math.sqrt(s2) * rng.standard_normal()
         s2 = omega + alpha * r[t] ** 2 + beta * s2
-    res = garch.fit(r)
+    res = garch.fit_returns([(r, None)])[0]
     assert res is not None
     assert abs(res["alpha"] + res["beta"] - 0.95) < 0.05
     assert garch.fit(np.zeros(50)) is None
