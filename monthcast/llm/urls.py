@@ -52,7 +52,7 @@ def plain_address(url: Column) -> Column:
     """An address without scheme, ``www.`` or ``m.``, tracking parameters, fragment and file ending; null if it has no host."""
     query = F.regexp_replace(F.regexp_replace(_part(url, 3), r"(?<=[?&])(utm_\w+|ref)=[^&]*&?", ""), r"[?&]$", "")
     written = F.concat(
-        F.regexp_replace(host(url), r"^(www|m)\.", ""), F.regexp_replace(path(url), r"(/|\.html?|/index\.html?)$", ""), query
+        F.regexp_replace(host(url), r"^(www|m)\.(?=[^.]+\.)", ""), F.regexp_replace(path(url), r"(/|\.html?|/index\.html?)$", ""), query
     )
     return F.when(host(url) != "", written)
 
@@ -91,21 +91,22 @@ def resolved(target: Column, url: Column) -> Column:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Plain addresses of pages and of the pages they redirect to or name as canonical."""
+    """Plain addresses ``a`` of pages and ``b`` of the pages they redirect to or name as canonical, and the latter's ``target`` in full."""
     targets = []
     for word, (tag, mark, value) in LINKS.items():
         tags = F.filter(F.regexp_extract_all("html", F.lit(tag), F.lit(0)), lambda t: t.rlike(mark) & t.rlike(value))
         targets.append(F.when(F.lower("html").contains(word), F.regexp_extract(F.get(tags, F.lit(0)), value, 1)))
     linked = pages.select("url", F.explode(F.array(*targets)).alias("target")).where("target != ''")
-    return linked.select(
-        plain_address(F.col("url")).alias("a"), plain_address(resolved(F.col("target"), F.col("url"))).alias("b")
-    ).where("a != b")
+    linked = linked.select("url", resolved(F.col("target"), F.col("url")).alias("target"))
+    return linked.select(plain_address(F.col("url")).alias("a"), plain_address(F.col("target")).alias("b"), "target").where("a != b")
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every row of ``pages``.
 
-    ``pages`` needs ``page_id``, ``url`` and ``html``. A url that is null or has no
+    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are left out. A rule
+    for any address of a group of aliases decides for all pages of the group that no
+    rule fits, also if that address is only a link's target. A url that is null or has no
     ``://`` has an empty host and path, no alias and the verdict ``allow``, as have
     all pages that neither a rule nor an alias decides.
     """
@@ -115,14 +116,18 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
         "url-pages",
     )
     says = reduce(lambda c, r: c.when(F.col("rule") == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
-    groups = connected_components(alias_links(pages)).withColumnRenamed("node", "address")
+    links = stored(alias_links(pages), "url-links")
+    groups = stored(connected_components(links).withColumnRenamed("node", "address"), "url-groups")
     placed = stored(
         judged.join(groups.hint("merge"), "address", "left")
         .select("page_id", "host", "path", "rule", says.alias("said"), F.coalesce("component", "address").alias("aliases")),
         "url-aliases",
     )
+    named = links.select(F.col("b").alias("address"), matching_rule(host(F.col("target")), path(F.col("target")), rules).alias("rule"))
+    named = named.where("rule is not null").select("address", says.alias("said")).distinct().join(groups.hint("merge"), "address")
+    spoken = placed.select("aliases", "said").union(named.select("component", "said"))
     # Of the two words, the lower one is "allow".
-    decided = placed.where("said is not null").groupBy("aliases").agg(F.min("said").alias("passed_on"))
+    decided = spoken.where("said is not null").groupBy("aliases").agg(F.min("said").alias("passed_on"))
     return placed.join(stored(decided, "url-decided").hint("merge"), "aliases", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("said", "passed_on", F.lit("allow")).alias("verdict")
     )
