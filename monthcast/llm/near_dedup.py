@@ -31,7 +31,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept while there are not too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 50_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -37,4 +37,4 @@ def count_words(text: Column) -> Column:
 
 def bound_batches(spark: SparkSession) -> None:
     """Limit what a Python worker receives at once by size, so that a run of very long texts fits."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
