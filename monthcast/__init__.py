@@ -1,4 +1,4 @@
-"""monthcast: analysis and forecasting of many monthly price series on Spark.
+"""monthcast: analysis and predictioning of many monthly price series on Spark.
 
 Every operator takes and returns a Spark DataFrame.  Preparation and most
 statistics are column expressions and windows partitioned by the series key;

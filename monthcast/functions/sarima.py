@@ -339,7 +339,7 @@ def standardized_residuals(y: np.ndarray, spec: Spec, params: np.ndarray, X: np.
     return e[0] / np.sqrt(v[0] * params[-1])
 
 
-def forecast(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
+def predict(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
     """Conditional mean and standard error of y[n..n+h-1] given all of y."""
     y = np.asarray(y, dtype=float)
     w = difference(y, spec.d, spec.D, spec.s)

@@ -1,4 +1,4 @@
-"""Seasonal ARIMA jobs over a panel: fits, diagnostics, forecasts, backtests and search.
+"""Seasonal ARIMA jobs over a panel: fits, diagnostics, predictions, backtests and search.
 
 Every job groups the log-price panel by series key and fits inside one pandas
 call per series with the NumPy solver in :mod:`monthcast.functions.sarima`.
@@ -95,11 +95,11 @@ def _model_row(head, spec_id, f: S.Fit) -> dict:
     }
 
 
-def safe_forecast(y: np.ndarray, f: S.Fit, h: int):
+def safe_predict(y: np.ndarray, f: S.Fit, h: int):
     if f.status != "ok" or h <= 0:
         return None, None
     try:
-        mean, se = S.forecast(y, f.spec, f.params, h)
+        mean, se = S.predict(y, f.spec, f.params, h)
     except (np.linalg.LinAlgError, ValueError):
         return None, None
     if not np.all(np.isfinite(mean)):
@@ -185,7 +185,7 @@ def standardized_residuals(logs: DataFrame, models: DataFrame, spec_row: dict) -
 
 
 def sarima_predict(logs: DataFrame, models: DataFrame, spec_row: dict, h: int = 12) -> DataFrame:
-    """Mean forecast and its standard error for the next h months of each series."""
+    """Mean prediction and its standard error for the next h months of each series."""
     spec = to_spec(spec_row)
     schema = f"{KEY_SCHEMA}, ds date, step int, yhat double, se double"
 
@@ -195,7 +195,7 @@ def sarima_predict(logs: DataFrame, models: DataFrame, spec_row: dict, h: int =
         series, y = _series(series)
         params = np.asarray(model["params"].iloc[0], dtype=float)
         try:
-            yf, se = S.forecast(y, spec, params, h)
+            yf, se = S.predict(y, spec, params, h)
         except np.linalg.LinAlgError:
             return pd.DataFrame(columns=[*K, "ds", "step", "yhat", "se"])
         last = pd.Timestamp(series["ds"].iloc[-1])
@@ -209,14 +209,14 @@ def sarima_predict(logs: DataFrame, models: DataFrame, spec_row: dict, h: int =
     return _with_models(logs, models, run, schema)
 
 
-def prediction_interval(forecasts: DataFrame, level: float = 0.95) -> DataFrame:
-    """Gaussian interval around each forecast, in log and in price units."""
+def prediction_interval(predictions: DataFrame, level: float = 0.95) -> DataFrame:
+    """Gaussian interval around each prediction, in log and in price units."""
     from monthcast.functions.distributions import norm_ppf
 
     z = float(norm_ppf((1.0 + level) / 2.0))
     lower = F.col("yhat") - F.lit(z) * F.col("se")
     upper = F.col("yhat") + F.lit(z) * F.col("se")
-    return forecasts.select(
+    return predictions.select(
         *K, "ds", "step", "yhat", lower.alias("lower"), upper.alias("upper"),
         F.exp(lower).alias("price_lower"), F.exp("yhat").alias("price_mid"), F.exp(upper).alias("price_upper"),
     )
@@ -230,10 +230,10 @@ PROJECTION_SCHEMA = (
 
 def holdout_projection(logs: DataFrame, spec_row: dict, train_fraction: float = 0.9, min_months: int = 27,
                        maxiter: int = MAXITER) -> DataFrame:
-    """Fit on the first floor(f n) months and forecast the rest, per series.
+    """Fit on the first floor(f n) months and predict the rest, per series.
 
     Returns model rows (kind 'model', one per series with its status) and
-    forecast rows (kind 'forecast') in one table, so each series is fitted once.
+    prediction rows (kind 'prediction') in one table, so each series is fitted once.
     """
     spark = logs.sparkSession
     spec = to_spec(spec_row)
@@ -252,21 +252,21 @@ def holdout_projection(logs: DataFrame, spec_row: dict, train_fraction: float =
                 todo.append((model, y, k, part["ds"].to_numpy()))
         fits = fit_all([(y[:k], spec) for _, y, k, _ in todo], maxiter)
         for (model, y, k, ds), f in zip(todo, fits):
-            mean, se = safe_forecast(y[:k], f, len(y) - k)
+            mean, se = safe_predict(y[:k], f, len(y) - k)
             if mean is None:
                 rows.append({**model, "status": f.status if f.status != "ok" else "failed"})
                 continue
             rows.append({**model, "params": [float(v) for v in f.params], "loglik": f.loglik, "status": "ok"})
             for i in range(len(y) - k):
-                rows.append({**model, "kind": "forecast", "ds": ds[k + i], "step": i + 1, "actual": float(y[k + i]),
+                rows.append({**model, "kind": "prediction", "ds": ds[k + i], "step": i + 1, "actual": float(y[k + i]),
                              "yhat": float(mean[i]), "se": float(se[i]), "status": "ok"})
         return pd.DataFrame(rows, columns=cols)
 
     return series_batches(logs.select(*K, "ds", "y"), K, PROJECTION_SCHEMA, per_batch, fit_partitions(spark))
 
 
-def projection_forecasts(projection: DataFrame) -> DataFrame:
-    return projection.where(F.col("kind") == "forecast").select(
+def projection_months(projection: DataFrame) -> DataFrame:
+    return projection.where(F.col("kind") == "prediction").select(
         *K, "ds", "step", "actual", "yhat", "se",
         (F.col("yhat") - F.lit(Z95) * F.col("se")).alias("lower"),
         (F.col("yhat") + F.lit(Z95) * F.col("se")).alias("upper"),
@@ -306,7 +306,7 @@ def backtest_batch(series: list, specs: list, n0_of, steps: int, fixed: bool, ma
             jobs.append((head, y, ds, fold, train, idx, j))
     fits = fit_all([(train, specs[j]) for _, _, _, _, train, _, j in jobs], maxiter, starts)
     for (head, y, ds, fold, train, idx, j), f in zip(jobs, fits):
-        pred, _ = safe_forecast(train, f, len(idx))
+        pred, _ = safe_predict(train, f, len(idx))
         yield head, y, ds, fold, idx, j, pred
 
 
@@ -316,7 +316,7 @@ def _batch_series(pdf: pd.DataFrame):
 
 def backtest(logs: DataFrame, spec_row: dict, n0=None, steps: int = 12, fixed_train: bool = True,
              maxiter: int = MAXITER, n0_from_end: int | None = None) -> DataFrame:
-    """Refit on each fold's training window and forecast its test months.
+    """Refit on each fold's training window and predict its test months.
 
     ``n0`` is a fixed initial size; ``n0_from_end`` sets it per series to
     n - n0_from_end instead.

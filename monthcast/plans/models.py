@@ -1,8 +1,8 @@
-"""Model jobs: SARIMA fits, diagnostics, forecasts, backtests and model selection.
+"""Model jobs: SARIMA fits, diagnostics, predictions, backtests and model selection.
 
 Each job reads the stored tables, builds the log-price panel L and runs the
 grouped model steps.  Jobs that the project keeps as tables (model tables,
-forecasts, leaderboards) write them under the shared checkpoint folder and
+predictions, leaderboards) write them under the shared checkpoint folder and
 return the written table, which also cuts the lineage before later readers.
 """
 
@@ -121,15 +121,15 @@ def prediction_interval(spark: SparkSession, root: str, level: float = 0.95) ->
 
 
 def sarima_projection(spark: SparkSession, root: str, spec_id: int | None = None, out_dir: str | None = None):
-    """Hold-out projection: the written table of model rows and forecast rows."""
+    """Hold-out projection: the written table of model rows and prediction rows."""
     rows = _specs(spark, root)
     proj = M.holdout_projection(log_panel(spark, root), _spec(rows, spec_id))
     return write_and_read(spark, proj, "sarima_projection", out_dir)
 
 
 def workbook_to_sarima_projection(spark: SparkSession, root: str, spec_id: int | None = None) -> DataFrame:
-    """Raw prices to log panel, 90% SARIMA fit per series and the test-period forecast."""
-    return M.projection_forecasts(sarima_projection(spark, root, spec_id))
+    """Raw prices to log panel, 90% SARIMA fit per series and the test-period prediction."""
+    return M.projection_months(sarima_projection(spark, root, spec_id))
 
 
 def projection_status(spark: SparkSession, root: str, spec_id: int | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ def projection_status(spark: SparkSession, root: str, spec_id: int | None = None
 
 
 def align_projection(spark: SparkSession, root: str) -> DataFrame:
-    """Training data, test actuals, forecast mean and interval on one monthly axis."""
+    """Training data, test actuals, prediction mean and interval on one monthly axis."""
     from monthcast.operators.splits import split_fraction
 
     base = split_fraction(log_panel(spark, root), 0.9)

@@ -26,12 +26,12 @@ def simulate_sarima(n, phi=0.4, Theta=-0.6, sd=0.05, seed=0):
     return y[100:] + 4.0
 
 
-def test_random_walk_forecast_closed_form():
+def test_random_walk_prediction_closed_form():
     y = np.array([1, 3, 2, 5, 4.0])
     spec = S.Spec(0, 1, 0, 0, 0, 0, 12, False)
     f = S.fit(y, spec)
     assert f.status == "ok" and f.params[-1] == pytest.approx(3.75)
-    mean, se = S.forecast(y, spec, f.params, 4)
+    mean, se = S.predict(y, spec, f.params, 4)
     assert np.allclose(mean, 4.0)
     assert np.allclose(se**2, 3.75 * np.arange(1, 5))
 
@@ -93,14 +93,14 @@ def test_seasonal_model_parameters_are_recovered():
     assert abs(f.params[0] - 0.4) < 0.1 and abs(f.params[1] + 0.6) < 0.1
 
 
-def test_forecast_ignores_values_after_the_origin():
+def test_prediction_ignores_values_after_the_origin():
     y = simulate_sarima(117, seed=5)
     spec = S.Spec(1, 1, 0, 0, 1, 1, 12, False)
     f = S.fit(y[:100], spec)
     changed = y.copy()
     changed[100:] += 5.0
     g = S.fit(changed[:100], spec)
-    assert np.allclose(S.forecast(y[:100], spec, f.params, 12)[0], S.forecast(changed[:100], spec, g.params, 12)[0])
+    assert np.allclose(S.predict(y[:100], spec, f.params, 12)[0], S.predict(changed[:100], spec, g.params, 12)[0])
 
 
 def test_short_and_constant_series_get_a_status():
@@ -175,4 +175,4 @@ def test_garch_recovers_persistence():
     res = garch.fit_returns([(r, None)])[0]
     assert res is not None
     assert abs(res["alpha"] + res["beta"] - 0.95) < 0.05
-    assert garch.fit(np.zeros(50)) is None
+    assert garch.fit_returns([(np.zeros(50), None)]) == [None]
