@@ -195,11 +195,11 @@ def auto_arima(spark: SparkSession, root: str, s: int = 12) -> DataFrame:
     return write_and_read(spark, M.auto_arima(log_panel(spark, root), s), "auto_arima_trace")
 
 
-def exogenous_regression(spark: SparkSession, root: str, names=None, spec_id: int | None = None) -> DataFrame:
+def exogenous_regression(spark: SparkSession, root: str, names=("producer_prices_union",), spec_id: int | None = None) -> DataFrame:
     """Coefficients of external indicators in a regression with seasonal ARIMA errors, per series."""
-    from monthcast.operators.exogenous import DEFAULT_INDICATORS, join_exogenous
+    from monthcast.operators.exogenous import join_exogenous
 
-    names = list(names or DEFAULT_INDICATORS)
+    names = list(names)
     rows = _specs(spark, root)
     joined = join_exogenous(log_panel(spark, root), tables.read_indicators(spark, root), names)
     return write_and_read(spark, M.exogenous_regression(joined, _spec(rows, spec_id), names), "exogenous_models")
