@@ -341,6 +341,12 @@ def standardized_residuals(y: np.ndarray, spec: Spec, params: np.ndarray, X: np.
 
 def predict(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
     """Conditional mean and standard error of y[n..n+h-1] given all of y."""
+    mean, V = predict_jointly(y, spec, params, h)
+    return mean, np.sqrt(np.clip(np.diag(V), 0.0, None))
+
+
+def predict_jointly(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
+    """Conditional mean and covariance matrix of y[n..n+h-1] given all of y."""
     y = np.asarray(y, dtype=float)
     w = difference(y, spec.d, spec.D, spec.s)
     m = len(w)
@@ -374,10 +380,7 @@ def predict(y: np.ndarray, spec: Spec, params: np.ndarray, h: int):
             if i - j >= 0:
                 M[i] += delta[j] * M[i - j]
         hist.append(val)
-    yf = np.array(hist[len(y) :])
-    V = M @ Vf @ M.T
-    se = np.sqrt(np.clip(np.diag(V), 0.0, None))
-    return yf, se
+    return np.array(hist[len(y) :]), M @ Vf @ M.T
 
 
 # ------------------------------------------------------- many models at once

@@ -48,6 +48,11 @@ def split_series(pdf: pd.DataFrame, keys, order: str = "ds"):
         yield dict(zip(keys, key if isinstance(key, tuple) else (key,))), rows.sort_values(order)
 
 
+def months_after(last, steps: int) -> list:
+    """The ``steps`` month starts that follow the month ``last``."""
+    return [(pd.Timestamp(last) + pd.DateOffset(months=i)).date() for i in range(1, steps + 1)]
+
+
 def as_table(rows: list[dict], schema: str) -> pd.DataFrame:
     """Rows with the columns of ``schema``; a column that a row lacks is null there, whatever its type."""
     names = [part.split()[0] for part in schema.split(", ")]

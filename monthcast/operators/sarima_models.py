@@ -124,7 +124,7 @@ def sarima_fit(logs: DataFrame, spec_row: dict, maxiter: int = MAXITER) -> DataF
     return series_batches(logs.select(*K, "ds", "y"), K, MODEL_SCHEMA, per_batch, fit_partitions(spark))
 
 
-def _with_models(logs: DataFrame, models: DataFrame, run, schema: str) -> DataFrame:
+def with_models(logs: DataFrame, models: DataFrame, run, schema: str) -> DataFrame:
     """Cogroup each series' rows with its model row and apply ``run(series_pdf, model_pdf)``."""
     spark = logs.sparkSession
     ok = models.where(F.col("status") == "ok").select(*K, "spec_id", "params")
@@ -160,7 +160,7 @@ def sarima_summary(logs: DataFrame, models: DataFrame, spec_row: dict) -> DataFr
             })
         return pd.DataFrame(rows)
 
-    return _with_models(logs, models, run, schema)
+    return with_models(logs, models, run, schema)
 
 
 def standardized_residuals(logs: DataFrame, models: DataFrame, spec_row: dict) -> DataFrame:
@@ -181,7 +181,7 @@ def standardized_residuals(logs: DataFrame, models: DataFrame, spec_row: dict) -
         out["resid"] = r
         return out
 
-    return _with_models(logs, models, run, schema)
+    return with_models(logs, models, run, schema)
 
 
 def sarima_predict(logs: DataFrame, models: DataFrame, spec_row: dict, h: int = 12) -> DataFrame:
@@ -206,7 +206,7 @@ def sarima_predict(logs: DataFrame, models: DataFrame, spec_row: dict, h: int =
             for i in range(h)
         ])
 
-    return _with_models(logs, models, run, schema)
+    return with_models(logs, models, run, schema)
 
 
 def prediction_interval(predictions: DataFrame, level: float = 0.95) -> DataFrame:

@@ -525,3 +525,36 @@ SELECT coalesce(p.market, m.market) AS market, m.market IS NOT NULL AS listed, c
 FROM fuel_prices p FULL JOIN fuel_markets m ON p.market = m.market
 GROUP BY coalesce(p.market, m.market), m.market
 """
+
+#: The futures symbol whose returns are closest to those of each price series.
+CHOSEN_HEDGES_SQL = "WITH " + _RETURNS + "," + _FILLED_QUOTES.replace(_RANGE, "") + """,
+qret AS (
+  SELECT * FROM (
+    SELECT symbol, ds, CASE WHEN adj_close > 0 AND prev > 0 THEN ln(adj_close / prev) END AS ret FROM (
+      SELECT *, lag(adj_close) OVER (PARTITION BY symbol ORDER BY ds) AS prev FROM filled_quotes
+    )
+  ) WHERE ret IS NOT NULL
+),
+cuts AS (
+  SELECT country, market, product, unit, max(ds) - INTERVAL 12 MONTH AS cut FROM returns GROUP BY ALL
+),
+choosing AS (
+  SELECT r.country, r.market, r.product, r.unit, q.symbol, count(*) AS n, corr(dy, ret) ^ 2 AS fit, regr_slope(dy, ret) AS ratio
+  FROM returns r JOIN cuts c USING (country, market, product, unit) JOIN qret q USING (ds)
+  WHERE ds <= cut GROUP BY ALL
+  HAVING count(*) >= 24 AND max(ds) = any_value(cut) AND min(dy) < max(dy) AND min(ret) < max(ret)
+),
+best AS (
+  SELECT * FROM choosing
+  QUALIFY row_number() OVER (PARTITION BY country, market, product, unit ORDER BY round(fit, 9) DESC, symbol) = 1
+),
+tests AS (
+  SELECT b.country, b.market, b.product, b.unit, count(*) AS n,
+    CASE WHEN count(*) >= 2 AND min(dy) < max(dy) THEN 1 - var_pop(dy - ratio * ret) / var_pop(dy) END AS reduction
+  FROM best b JOIN cuts c USING (country, market, product, unit)
+  JOIN returns r USING (country, market, product, unit) JOIN qret q ON q.symbol = b.symbol AND q.ds = r.ds
+  WHERE r.ds > cut GROUP BY ALL
+)
+SELECT c.country, c.market, c.product, c.unit, b.symbol, coalesce(b.n, 0) AS n_shared, b.ratio, b.fit,
+  coalesce(t.n, 0) AS n_test, t.reduction
+FROM cuts c LEFT JOIN best b USING (country, market, product, unit) LEFT JOIN tests t USING (country, market, product, unit)"""

@@ -23,11 +23,11 @@ ORIGINAL = ((1, 1, 0), (0, 1, 1, 12))
 COMPARED = {"m0": ((1, 1, 1), (1, 1, 0, 12)), "m1": ((2, 1, 1), (0, 1, 0, 12)), "m2": ((0, 1, 1), (0, 1, 0, 12))}
 
 
-def _specs(spark: SparkSession, root: str) -> list[dict]:
+def stored_specs(spark: SparkSession, root: str) -> list[dict]:
     return M.spec_rows(tables.read_specs(spark, root))
 
 
-def _spec(rows, spec_id=None, order=ORIGINAL):
+def model_row(rows, spec_id=None, order=ORIGINAL):
     """The stored specification by id, or by orders; orders missing from the table get a null id."""
     if spec_id is None:
         try:
@@ -52,7 +52,7 @@ def write_and_read(spark: SparkSession, df: DataFrame, purpose: str, out_dir: st
 
 def param_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every log-price series paired with every candidate specification."""
-    rows = _specs(spark, root)
+    rows = stored_specs(spark, root)
     same = M.distinct_candidates(rows)
     cand = F.array(*[
         F.struct(
@@ -70,26 +70,27 @@ def param_grid(spark: SparkSession, root: str) -> DataFrame:
 def sarima_fit(spark: SparkSession, root: str, spec_id: int | None = None, maxiter: int = M.MAXITER,
                out_dir: str | None = None) -> DataFrame:
     """Fit the chosen specification on each whole log series; writes the model table."""
-    rows = _specs(spark, root)
-    models = M.sarima_fit(log_panel(spark, root), _spec(rows, spec_id), maxiter)
+    rows = stored_specs(spark, root)
+    models = M.sarima_fit(log_panel(spark, root), model_row(rows, spec_id), maxiter)
     return write_and_read(spark, models, "sarima_models", out_dir)
 
 
-def _fitted(spark, root, spec_id=None):
-    rows = _specs(spark, root)
-    spec_row = _spec(rows, spec_id)
+def fitted(spark: SparkSession, root: str, spec_id: int | None = None):
+    """The log panel, the stored models of its series and their specification."""
+    rows = stored_specs(spark, root)
+    spec_row = model_row(rows, spec_id)
     logs = log_panel(spark, root)
     models = write_and_read(spark, M.sarima_fit(logs, spec_row), "sarima_models")
     return logs, models, spec_row
 
 
 def sarima_summary(spark: SparkSession, root: str, spec_id: int | None = None) -> DataFrame:
-    logs, models, spec_row = _fitted(spark, root, spec_id)
+    logs, models, spec_row = fitted(spark, root, spec_id)
     return M.sarima_summary(logs, models, spec_row)
 
 
 def standardized_residuals(spark: SparkSession, root: str, spec_id: int | None = None) -> DataFrame:
-    logs, models, spec_row = _fitted(spark, root, spec_id)
+    logs, models, spec_row = fitted(spark, root, spec_id)
     return write_and_read(spark, M.standardized_residuals(logs, models, spec_row), "residuals")
 
 
@@ -112,7 +113,7 @@ def residual_acf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sarima_predict(spark: SparkSession, root: str, spec_id: int | None = None, h: int = 12) -> DataFrame:
-    logs, models, spec_row = _fitted(spark, root, spec_id)
+    logs, models, spec_row = fitted(spark, root, spec_id)
     return M.sarima_predict(logs, models, spec_row, h)
 
 
@@ -122,8 +123,8 @@ def prediction_interval(spark: SparkSession, root: str, level: float = 0.95) ->
 
 def sarima_projection(spark: SparkSession, root: str, spec_id: int | None = None, out_dir: str | None = None):
     """Hold-out projection: the written table of model rows and prediction rows."""
-    rows = _specs(spark, root)
-    proj = M.holdout_projection(log_panel(spark, root), _spec(rows, spec_id))
+    rows = stored_specs(spark, root)
+    proj = M.holdout_projection(log_panel(spark, root), model_row(rows, spec_id))
     return write_and_read(spark, proj, "sarima_projection", out_dir)
 
 
@@ -147,8 +148,8 @@ def align_projection(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest(spark: SparkSession, root: str, spec_id: int | None = None, n0: int = 86, steps: int = 12,
              fixed_train: bool = True) -> DataFrame:
-    rows = _specs(spark, root)
-    return M.backtest(log_panel(spark, root), _spec(rows, spec_id), n0=n0, steps=steps, fixed_train=fixed_train)
+    rows = stored_specs(spark, root)
+    return M.backtest(log_panel(spark, root), model_row(rows, spec_id), n0=n0, steps=steps, fixed_train=fixed_train)
 
 
 def mae(spark: SparkSession, root: str, spec_id: int | None = None, n0: int = 86, steps: int = 12) -> DataFrame:
@@ -157,7 +158,7 @@ def mae(spark: SparkSession, root: str, spec_id: int | None = None, n0: int = 86
 
 def grid_search(spark: SparkSession, root: str, holdout: int = 12, steps: int = 12, out_dir: str | None = None):
     """Leaderboard of every candidate per series; written as the project's selection table."""
-    rows = _specs(spark, root)
+    rows = stored_specs(spark, root)
     board = M.grid_search(log_panel(spark, root), rows, n0_from_end=holdout, steps=steps)
     return write_and_read(spark, board, "leaderboard", out_dir).select(*K, "spec_id", "mae", "n_scored", "rank")
 
@@ -170,15 +171,15 @@ def top_models(spark: SparkSession, root: str, k: int = 5, board: DataFrame | No
 def refit_best(spark: SparkSession, root: str, out_dir: str | None = None,
                board: DataFrame | None = None) -> DataFrame:
     """Each series' winner refitted on the whole series; ``board`` as in :func:`top_models`."""
-    rows = _specs(spark, root)
+    rows = stored_specs(spark, root)
     board = board if board is not None else grid_search(spark, root)
     return write_and_read(spark, M.refit_best(log_panel(spark, root), board, rows), "chosen_models", out_dir)
 
 
 def compare_models(spark: SparkSession, root: str, models=COMPARED, out_dir: str | None = None) -> DataFrame:
     """Scores of several models per series on its last 11 months; the predictions side by side are stored too."""
-    rows = _specs(spark, root)
-    named = {label: _spec(rows, order=order) for label, order in models.items()}
+    rows = stored_specs(spark, root)
+    named = {label: model_row(rows, order=order) for label, order in models.items()}
     predictions = write_and_read(spark, M.compared_predictions(log_panel(spark, root), named), "model_predictions")
     scores, wide = M.compare_models(predictions, named)
     wide.write.mode("errorifexists").parquet(out_dir or shared_dir(spark, "compared_predictions"))
@@ -200,6 +201,6 @@ def exogenous_regression(spark: SparkSession, root: str, names=("producer_prices
     from monthcast.operators.exogenous import join_exogenous
 
     names = list(names)
-    rows = _specs(spark, root)
+    rows = stored_specs(spark, root)
     joined = join_exogenous(log_panel(spark, root), tables.read_indicators(spark, root), names)
-    return write_and_read(spark, M.exogenous_regression(joined, _spec(rows, spec_id), names), "exogenous_models")
+    return write_and_read(spark, M.exogenous_regression(joined, model_row(rows, spec_id), names), "exogenous_models")
