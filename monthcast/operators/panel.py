@@ -24,9 +24,14 @@ def series_window(keys=K, time: str = "ds"):
     return Window.partitionBy(*keys).orderBy(time)
 
 
+def trimmed(name: str) -> Column:
+    """A text column without white space around it, tabs and line ends included."""
+    return F.trim(F.col(name), F.lit(" \t\n\x0b\f\r"))
+
+
 def trim_names(df: DataFrame) -> DataFrame:
-    """Country and product names carry stray spaces in some workbooks."""
-    return df.withColumn("country", F.trim("country")).withColumn("product", F.trim("product"))
+    """Country and product names carry stray white space in some workbooks."""
+    return df.withColumn("country", trimmed("country")).withColumn("product", trimmed("product"))
 
 
 def is_month_start(ts: Column) -> Column:
@@ -161,7 +166,7 @@ def convert_units(
     panel: DataFrame, source: str = LITRE_SOURCE, target: str = LITRE_TARGET, divisor: float = 1000.0
 ) -> DataFrame:
     """Keep every row and add a per-litre copy of each per-1000-litre series."""
-    derived = panel.where(F.trim("product") == F.lit(source)).select(
+    derived = panel.where(trimmed("product") == F.lit(source)).select(
         "country", "market", F.lit(target).alias("product"), "unit", "ds", (F.col("y") / F.lit(divisor)).alias("y")
     )
     return panel.select(*K, "ds", "y").unionByName(derived)

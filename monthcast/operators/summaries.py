@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast import SERIES_KEYS
-from monthcast.operators.panel import counting_readings, has_value, is_month_start, trim_names
+from monthcast.operators.panel import counting_readings, has_value, is_month_start, trim_names, trimmed
 
 K = SERIES_KEYS
 
@@ -147,7 +147,7 @@ def approx_price_quantiles(panel: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def approx_distinct_markets(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate count of distinct reporting markets per country and year (HyperLogLog++)."""
-    rows = prices.select(F.trim("country").alias("country"), "market", "time", "value").where(
+    rows = prices.select(trimmed("country").alias("country"), "market", "time", "value").where(
         F.col("time").isNotNull() & has_value(F.col("value"))
     )
     return rows.groupBy("country", F.year("time").cast("int").alias("year")).agg(

@@ -423,9 +423,7 @@ daily AS (
 )"""
 
 
-_RANGE = "AND ts >= TIMESTAMPTZ '2015-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2024-10-01 00:00:00+00'"
-
-SCANNED_QUOTES_SQL = "WITH " + _quotes(_RANGE) + "\nSELECT symbol, ts, adj_close FROM daily"
+SCANNED_QUOTES_SQL = "WITH " + _quotes("") + "\nSELECT symbol, ts, adj_close FROM daily"
 
 
 def _monthly(where: str) -> str:
@@ -437,11 +435,11 @@ quote_monthly AS (
 )"""
 
 
-MONTHLY_CLOSE_SQL = "WITH " + _monthly(_RANGE) + "\nSELECT symbol, ds, adj_close, n_days FROM quote_monthly"
+MONTHLY_CLOSE_SQL = "WITH " + _monthly("") + "\nSELECT symbol, ds, adj_close, n_days FROM quote_monthly"
 
 ALL_MONTHLY_CLOSES_SQL = "WITH " + _monthly("") + "\nSELECT symbol, ds, adj_close, n_days FROM quote_monthly"
 
-_FILLED_QUOTES = _monthly(_RANGE) + """,
+_FILLED_GRID = """,
 quote_bounds AS (SELECT symbol, min(ds) AS lo, max(ds) AS hi FROM quote_monthly GROUP BY symbol),
 quote_grid AS (
   SELECT symbol, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS ds
@@ -471,6 +469,7 @@ filled_quotes AS (
     v IS NULL AS filled
   FROM k
 )"""
+_FILLED_QUOTES = _monthly("") + _FILLED_GRID
 
 FILLED_QUOTE_MONTHS_SQL = "WITH " + _FILLED_QUOTES + "\nSELECT symbol, ds, adj_close, filled FROM filled_quotes"
 
@@ -495,9 +494,7 @@ SELECT b.symbol, b.first_ts, b.last_ts, b.n_rows, b.n_days, b.n_rows - b.n_disti
     + month(timezone('UTC', b.last_ts)) - month(timezone('UTC', b.first_ts)) + 1 - b.n_months AS n_missing_months
 FROM base b LEFT JOIN corr c USING (symbol)"""
 
-LEAD_LAG_CORRELATION_SQL = "WITH " + _RETURNS + "," + _FILLED_QUOTES.replace(
-    _RANGE, "AND symbol = 'BRN00001.F'"
-) + """,
+LEAD_LAG_CORRELATION_SQL = "WITH " + _RETURNS + "," + _monthly("AND symbol = 'BRN00001.F'") + _FILLED_GRID + """,
 qret AS (
   SELECT ds, CASE WHEN adj_close > 0 AND prev > 0 THEN ln(adj_close / prev) END AS ret FROM (
     SELECT ds, adj_close, lag(adj_close) OVER (ORDER BY ds) AS prev FROM filled_quotes
@@ -527,7 +524,7 @@ GROUP BY coalesce(p.market, m.market), m.market
 """
 
 #: The futures symbol whose returns are closest to those of each price series.
-CHOSEN_HEDGES_SQL = "WITH " + _RETURNS + "," + _FILLED_QUOTES.replace(_RANGE, "") + """,
+CHOSEN_HEDGES_SQL = "WITH " + _RETURNS + "," + _FILLED_QUOTES + """,
 qret AS (
   SELECT * FROM (
     SELECT symbol, ds, CASE WHEN adj_close > 0 AND prev > 0 THEN ln(adj_close / prev) END AS ret FROM (

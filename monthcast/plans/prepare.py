@@ -20,8 +20,6 @@ from monthcast.session import shared_dir
 DEFAULT_COUNTRY = "Varesia"
 DEFAULT_UNIT = "USD"
 DEFAULT_SYMBOL = "BRN00001.F"
-QUOTE_START = dt.date(2015, 1, 1)
-QUOTE_END = dt.date(2024, 10, 1)
 END_TRAIN = dt.date(2022, 2, 1)
 END_VAL = dt.date(2023, 10, 1)
 
@@ -241,15 +239,15 @@ def export_wide_prices(
     return spark.read.parquet(path)
 
 
-def scan_quotes(spark: SparkSession, root: str, symbols=None, start=QUOTE_START, end=QUOTE_END) -> DataFrame:
+def scan_quotes(spark: SparkSession, root: str, symbols=None, start=None, end=None) -> DataFrame:
     return quote_source.scan_quotes(tables.read_quotes(spark, root), symbols, start, end)
 
 
-def monthly_close(spark: SparkSession, root: str, symbols=None, start=QUOTE_START, end=QUOTE_END) -> DataFrame:
+def monthly_close(spark: SparkSession, root: str, symbols=None, start=None, end=None) -> DataFrame:
     return quote_source.monthly_close(scan_quotes(spark, root, symbols, start, end))
 
 
-def fill_quote_months(spark: SparkSession, root: str, symbols=None, start=QUOTE_START, end=QUOTE_END) -> DataFrame:
+def fill_quote_months(spark: SparkSession, root: str, symbols=None, start=None, end=None) -> DataFrame:
     return quote_source.fill_quote_months(monthly_close(spark, root, symbols, start, end))
 
 
@@ -270,5 +268,5 @@ def shock_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lead_lag_correlation(spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL, max_lag: int = 6) -> DataFrame:
-    closes = fill_quote_months(spark, root, symbols=[symbol], start=None, end=None)
+    closes = fill_quote_months(spark, root, symbols=[symbol])
     return exogenous.lead_lag_correlation(return_panel(spark, root), exogenous.monthly_log_returns(closes), max_lag)

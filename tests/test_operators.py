@@ -41,7 +41,7 @@ def test_panel_averages_month_starts_and_fills_gaps(spark):
     # Made-up readings: two on 1 Jan, a mid-month one, a month-start one in April, a null in May.
     pub = ts(2016, 1, 1)
     rows = [
-        (" Testland", "TST-1", "  Gasoline (unit/Litre)", "USD", ts(2015, 1, 1), 1.0, pub, "s", None),
+        (" Testland\t", "TST-1", "  Gasoline (unit/Litre)\n", "USD", ts(2015, 1, 1), 1.0, pub, "s", None),
         ("Testland", "TST-1", "Gasoline (unit/Litre)", "USD", ts(2015, 1, 1), 3.0, pub, "s", None),
         ("Testland", "TST-1", "Gasoline (unit/Litre)", "USD", ts(2015, 2, 15), 7.0, pub, "s", None),
         ("Testland", "TST-1", "Gasoline (unit/Litre)", "USD", ts(2015, 4, 1), 4.0, pub, "s", None),
