@@ -39,3 +39,18 @@ def test_scoring_a_model_takes_much_less_than_the_recursion():
         return min(taken)
 
     assert 2 * seconds(lambda: S._score([(problem, x)])) < seconds(lambda: S.innovations(S.arma_acov(a, b, w.shape[1]), w))
+
+
+def test_many_models_are_judged_as_each_alone():
+    """On made-up series of different lengths."""
+    draw = np.random.default_rng(2)
+    spec = S.Spec(1, 1, 0, 0, 1, 1)
+    series = [np.cumsum(draw.normal(size=n)) for n in (80, 117, 40)]
+    params = np.array([[0.3, -0.5, 1.0], [-0.2, 0.1, 2.0], [0.6, -0.8, 0.5]])
+    errors, residuals = S.standard_errors(series, spec, params), S.standardized_residuals(series, spec, params)
+    for i, y in enumerate(series):
+        assert np.allclose(errors[i], S.opg_std_errors(y, spec, params[i]), rtol=1e-4)
+        w = S.difference(y, 1, 1, 12)
+        a, b, _ = S.expand(spec, params[i : i + 1, :-1])
+        covariance = S.arma_acov(a, b, len(w))[0][np.abs(np.subtract.outer(np.arange(len(w)), np.arange(len(w))))]
+        assert np.allclose(residuals[i], np.linalg.solve(np.linalg.cholesky(covariance * params[i, -1]), w))
