@@ -54,3 +54,15 @@ def test_many_models_are_judged_as_each_alone():
         a, b, _ = S.expand(spec, params[i : i + 1, :-1])
         covariance = S.arma_acov(a, b, len(w))[0][np.abs(np.subtract.outer(np.arange(len(w)), np.arange(len(w))))]
         assert np.allclose(residuals[i], np.linalg.solve(np.linalg.cholesky(covariance * params[i, -1]), w))
+
+
+def test_searches_read_the_likelihood_few_times(monkeypatch):
+    """On made-up series; several searches of one likelihood that meet go on as one."""
+    draw = np.random.default_rng(4)
+    series = [np.cumsum(draw.normal(size=117)) for _ in range(10)]
+    score, read = S._score, []
+    monkeypatch.setattr(S, "_score", lambda groups: read.append(sum(len(x) for _, x in groups)) or score(groups))
+    for spec, most in ((S.Spec(1, 1, 0, 0, 1, 1), 150), (S.Spec(1, 1, 1, 1, 1, 0), 1700)):
+        read.clear()
+        assert all(fit.status == "ok" for fit in S.fit_all([(y, spec) for y in series]))
+        assert sum(read) < most * len(series)
