@@ -125,3 +125,17 @@ def test_compared_models_keep_short_series(spark):
     assert len(rows) == 6 and rows["A", "m0"]["n_scored"] == 11 and sum(r["best"] for r in rows.values()) == 1
     assert all(rows[c, m]["mae"] is None and rows[c, m]["n_scored"] == 0 for c in "BC" for m in models)
     assert rows["A", "m0"]["spec_id"] == 7 and side.where("country = 'A'").count() == 11
+
+
+def test_many_series_are_continued_as_their_covariances_imply():
+    spec, h = S.Spec(1, 0, 1, 0, 0, 1, 12, True), 5
+    params = np.array([[0.2, 0.6, 0.3, -0.4, 0.5], [0.1, -0.5, 0.2, 0.3, 2.0], [0.0, 0.9, -0.2, 0.1, 1.0]])
+    series = [walk(30), walk(40), walk(30, 2)]
+    means, covariances = S.predict_all(series, spec, params, h)
+    for y, row, mean, covariance in zip(series, params, means, covariances):
+        a, b, level = S.expand(spec, row[None, :-1])
+        lags = np.abs(np.subtract.outer(np.arange(len(y) + h), np.arange(len(y) + h)))
+        every = row[-1] * S.arma_acov(a, b, len(y) + h)[0][lags]
+        n = len(y)
+        weights = np.linalg.solve(every[:n, :n], every[:n, n:]).T
+        assert np.allclose(mean, level + weights @ (y - level)) and np.allclose(covariance, every[n:, n:] - weights @ every[:n, n:])
