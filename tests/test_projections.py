@@ -7,11 +7,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from monthcast.functions import sarima as S
 from monthcast.functions.garch import fit_returns
 from monthcast.functions.selection import search_orders
-from monthcast.operators import projections, stats, volatility
+from monthcast.operators import projections, sarima_models, stats, volatility
 from monthcast.operators.sarima_models import compare_models, compared_predictions
 
 KEY = ("A", "m", "p", "USD")
@@ -139,3 +140,19 @@ def test_many_series_are_continued_as_their_covariances_imply():
         n = len(y)
         weights = np.linalg.solve(every[:n, :n], every[:n, n:]).T
         assert np.allclose(mean, level + weights @ (y - level)) and np.allclose(covariance, every[n:, n:] - weights @ every[:n, n:])
+
+
+def test_regressions_of_many_series_equal_each_alone(spark):
+    y = {"A": walk(60), "B": walk(60, 4), "C": walk(50, 5), "D": walk(10), "E": walk(60, 6)}
+    draw = np.random.default_rng(7).normal(size=60)
+    x = F.element_at(F.array(*map(F.lit, draw.tolist())), F.months_between("ds", F.lit(month(0))).cast("int") + 1)
+    joined = panel(spark, y).withColumn("x", F.when((F.col("country") != "E") | (F.col("ds") != month(30)), x))
+    row = {"spec_id": 1, "p": 1, "d": 1, "q": 0, "sp": 0, "sd": 0, "sq": 0, "s": 12, "trend": None}
+    found = {r["country"]: r for r in sarima_models.exogenous_regression(joined.withColumn("more", F.col("x") ** 2), row, ["x", "more"]).where("regressor = 'x'").collect()}
+    assert {c: r["status"] for c, r in found.items()} == {"A": "ok", "B": "ok", "C": "ok", "D": "ok", "E": "gaps"}
+    spec = sarima_models.to_spec(row)
+    for c in "ABC":
+        X = np.column_stack([draw, draw**2])[: len(y[c])]
+        alone = S.fit(y[c], spec, X=X)
+        assert found[c]["beta"] == pytest.approx(alone.params[1], rel=1e-6)
+        assert found[c]["std_err"] == pytest.approx(S.opg_std_errors(y[c], spec, alone.params, X)[1], rel=1e-3)
