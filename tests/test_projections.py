@@ -96,6 +96,15 @@ def test_prices_under_a_shock_change_no_expectation(spark):
     assert np.allclose(one["expected"][:6], other["expected"][:6]) and np.allclose(other["ratio"][:6], one["ratio"][:6] * math.e)
 
 
+def test_series_under_one_shock_are_predicted_together(spark, monkeypatch):
+    calls, predict_all = [], S.predict_all
+    monkeypatch.setattr(S, "predict_all", lambda *given: calls.append(len(given[0])) or predict_all(*given))
+    monkeypatch.setattr(projections, "series_batches", lambda logs, keys, schema, per_batch, tasks: per_batch(logs.orderBy(*keys, "ds").toPandas()))
+    shocks = spark.createDataFrame([(1, dt.date(2019, 1, 15), dt.date(2019, 6, 30), None)], "shock_id long, start_ds date, end_ds date, scope string")
+    found = projections.shock_counterfactual(panel(spark, {c: walk(80, i) for i, c in enumerate("ABC")}), shocks)
+    assert calls == [3] and len(found) == 18 and found["expected"].notna().all()
+
+
 def test_shocks_raise_volatility(spark):
     draw = np.random.default_rng(0)
     shocked = np.arange(400) % 40 < 10
