@@ -92,8 +92,8 @@ def residual_tests(resid: DataFrame, value: str = "resid") -> DataFrame:
 def residual_density(resid: DataFrame, bins: int = 20, value: str = "resid") -> DataFrame:
     """Histogram, Gaussian kernel density and standard normal density per bin.
 
-    Each residual contributes to its own bin count and to the kernel sum at
-    every bin centre, so the work per series is bins x n, bounded by ``bins``.
+    One aggregation per series holds a count and a kernel sum for every bin, so
+    a residual is read once however many bins there are.
     """
     g = Window.partitionBy(*K)
     staged = resid.select(
@@ -105,32 +105,34 @@ def residual_density(resid: DataFrame, bins: int = 20, value: str = "resid") ->
         F.stddev_samp(value).over(g).alias("_sd"),
     )
     constant = F.col("_hi") == F.col("_lo")
-    nb = F.when(constant, F.lit(1)).otherwise(F.lit(bins))
-    width = (F.col("_hi") - F.col("_lo")) / nb
+    staged = staged.withColumn("_nb", F.when(constant, F.lit(1)).otherwise(F.lit(bins)))
+    width = (F.col("_hi") - F.col("_lo")) / F.col("_nb")
     own = F.when(constant, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("r") - F.col("_lo")) / width).cast("int") + 1, nb)
+        F.least(F.floor((F.col("r") - F.col("_lo")) / width).cast("int") + 1, F.col("_nb"))
     )
-    exploded = staged.withColumn("_own", own).withColumn("_nb", nb).select(
-        *K, "r", "_lo", "_hi", "_n", "_sd", "_own", "_nb", F.explode(F.sequence(F.lit(1), F.col("_nb"))).alias("bin")
-    )
-    lo = F.col("_lo") + (F.col("bin") - 1) * (F.col("_hi") - F.col("_lo")) / F.col("_nb")
-    hi = F.col("_lo") + F.col("bin") * (F.col("_hi") - F.col("_lo")) / F.col("_nb")
-    centre = (lo + hi) / 2.0
     bw = 1.06 * F.col("_sd") * F.pow(F.col("_n").cast("double"), -0.2)
-    u = F.when(bw > 0, (centre - F.col("r")) / bw)
-    kern = F.exp(-0.5 * u * u) / math.sqrt(2.0 * math.pi)
-    agg = exploded.groupBy(*K, "bin").agg(
-        F.first(lo).alias("lo"),
-        F.first(hi).alias("hi"),
-        F.sum(F.when(F.col("_own") == F.col("bin"), 1).otherwise(0)).cast("bigint").alias("count"),
-        F.first("_n").alias("_n"),
-        F.sum(kern).alias("_kern"),
-        F.first(bw).alias("_bw"),
+    staged = staged.withColumn("_own", own).withColumn("_bw", bw)
+
+    def edge(i):
+        return F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / F.col("_nb")
+
+    def in_bin(i: int):
+        u = F.when(F.col("_bw") > 0, ((edge(F.lit(i - 1)) + edge(F.lit(i))) / 2.0 - F.col("r")) / F.col("_bw"))
+        return F.struct(
+            F.lit(i).alias("bin"),
+            F.count(F.when(F.col("_own") == i, 1)).alias("count"),
+            F.sum(F.exp(-0.5 * u * u) / math.sqrt(2.0 * math.pi)).alias("_kern"),
+        )
+
+    shape = ("_lo", "_hi", "_n", "_nb", "_bw")
+    agg = staged.groupBy(*K).agg(*[F.first(c).alias(c) for c in shape], F.array(*[in_bin(i) for i in range(1, bins + 1)]).alias("_bins"))
+    agg = agg.select(*K, *shape, F.inline("_bins")).where(F.col("bin") <= F.col("_nb")).withColumns(
+        {"lo": edge(F.col("bin") - 1), "hi": edge(F.col("bin"))}
     )
     c = (F.col("lo") + F.col("hi")) / 2.0
     return agg.select(
         *K,
-        F.col("bin").cast("int").alias("bin"),
+        "bin",
         "lo",
         "hi",
         "count",

@@ -1,12 +1,14 @@
-"""Residuals of fitted models, on made-up series."""
+"""Residuals of fitted models and their density, on made-up series."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from monthcast import SERIES_KEYS as K
 from monthcast.functions import sarima as S
-from monthcast.operators import sarima_models as M
+from monthcast.operators import diagnostics, sarima_models as M
 
 KEY_TYPES = "country string, market string, product string, unit string"
 SPEC_ROW = {"spec_id": 1, "p": 1, "d": 1, "q": 0, "sp": 0, "sd": 1, "sq": 1, "s": 12, "trend": None}
@@ -32,3 +34,19 @@ def test_residuals_of_each_series_come_from_its_own_model(spark):
     for name, part in rows.groupby("market"):
         known, = S.standardized_residuals([series[name]], M.to_spec(SPEC_ROW), np.array([params[name]]))
         assert np.allclose(part["resid"].to_numpy(), known)
+
+
+def test_density_reads_each_residual_once(spark):
+    values = {"m1": np.random.default_rng(2).normal(size=60), "flat": np.ones(5)}
+    found = diagnostics.residual_density(spark.createDataFrame(_rows(values), f"{KEY_TYPES}, ds date, resid double"), bins=6)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # bins become rows after the sums, not before
+    rows = found.orderBy(*K, "bin").toPandas()
+    r, part = values["m1"], rows[rows["market"] == "m1"]
+    counts, edges = np.histogram(r, 6)
+    centres, width = (edges[1:] + edges[:-1]) / 2, 1.06 * r.std(ddof=1) * len(r) ** -0.2
+    assert part["count"].tolist() == counts.tolist() and np.allclose(part["lo"], edges[:-1]) and np.allclose(part["hi"], edges[1:])
+    assert np.allclose(part["density"], counts / 60 / np.diff(edges))
+    assert np.allclose(part["kde"], np.exp(-0.5 * ((centres[:, None] - r) / width) ** 2).sum(axis=1) / (60 * width * np.sqrt(2 * np.pi)))
+    flat, = rows[rows["market"] == "flat"].to_dict("records")
+    assert (flat["bin"], flat["count"], flat["lo"]) == (1, 5, 1.0) and pd.isna(flat["density"]) and flat["normal"] == pytest.approx(0.2419707)
