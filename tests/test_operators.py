@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthcast.operators import panel, splits, stats
+from monthcast.plans import prepare
+from monthcast.sources import tables
 from monthcast.sources.tables import PRICE_SCHEMA
 
 KEY = ("Testland", "TST-000000001", "Gasoline (unit/Litre)", "USD")
@@ -59,6 +61,17 @@ def test_panel_averages_month_starts_and_fills_gaps(spark):
     assert {r["country"] for r in got} == {"Testland"}
 
 
+def test_more_tasks_share_the_series_of_a_larger_table(spark, tmp_path, monkeypatch):
+    rows = [("Testland", f"TST-{i}", *KEY[2:], ts(2015, m), float(i + m), ts(2016, 1), "s", None) for i in range(200) for m in (1, 3)]
+    spark.createDataFrame(rows, PRICE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/fuel_prices.parquet")
+    usual = prepare.acf(spark, str(tmp_path))
+    monkeypatch.setattr(tables, "TASK_BYTES", 400)
+    n = tables.tasks_for(spark, str(tmp_path), "fuel_prices")
+    shared = prepare.acf(spark, str(tmp_path))
+    assert n > spark.sparkContext.defaultParallelism and shared.rdd.getNumPartitions() == n
+    assert sorted(shared.collect()) == sorted(usual.collect())
+
+
 def test_interpolation_by_position(spark):
     df = series_frame(spark, [None, 1, None, None, 4, None])
     out = panel.interpolate_gaps(df)
