@@ -150,3 +150,15 @@ def test_log_transform_drops_non_positive_series(spark):
     bad = series_frame(spark, [1.0, -1.0], key=("Testland", "TST-9", "Gasoline (unit/Litre)", "USD"))
     out = panel.log_transform(ok.unionByName(bad).withColumn("filled", F.lit(False)))
     assert sorted(r["y"] for r in out.collect()) == pytest.approx([0.0, 1.0])
+
+
+def test_orders_come_from_one_correlogram(spark, small):
+    orders = prepare.suggest_orders(spark, small)
+    assert orders.inputFiles() and all("correlograms-" in name for name in orders.inputFiles())
+
+
+def test_lags_that_reach_no_known_value_are_left_out(spark):
+    found = stats.acf(series_frame(spark, [None, None, 1, 2, 4]), 4).orderBy("lag").collect()
+    m = 7 / 3
+    gamma = [(1 - m) ** 2 + (2 - m) ** 2 + (4 - m) ** 2, (2 - m) * (1 - m) + (4 - m) * (2 - m), (4 - m) * (1 - m)]
+    assert [r["lag"] for r in found] == [0, 1, 2] and [r["acf"] for r in found] == pytest.approx([g / gamma[0] for g in gamma])
